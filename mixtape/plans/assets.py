@@ -1,8 +1,9 @@
 """All derived tables of one playlist collection, built lazily and shared.
 
-Every derived table is a DataFrame built on demand from the entries frame.
-Ids are fixed by checkpoints inside their builders, so the tables agree with
-each other however often a plan is re-executed.
+Every derived table is a DataFrame built on demand from the entries frame, or
+taken as given when a stored copy exists. Ids are fixed by checkpoints inside
+their builders, so the tables agree with each other however often a plan is
+re-executed.
 """
 
 from __future__ import annotations
@@ -13,45 +14,53 @@ from pyspark.sql import DataFrame
 
 from mixtape.operators import dictionaries, ingest, interactions, stats
 
+STORED = ("tracks", "track_dictionary", "playlist_dictionary", "track_counts", "artist_counts", "playlist_sizes", "edges")
+
 
 class PlaylistAssets:
     """The derived tables of one set of playlist entries ``(slice_id, pid, tracks)``.
 
-    Pass ``tracks`` to start from a stored fact table instead of the entries.
+    Any table can be given instead of built, e.g. ``tracks=`` to start from a
+    stored fact table, or ``track_dictionary=`` to reuse stored ids.
     """
 
-    def __init__(self, entries: DataFrame | None = None, tracks: DataFrame | None = None):
-        if entries is None and tracks is None:
+    def __init__(self, entries: DataFrame | None = None, **given: DataFrame):
+        unknown = set(given) - set(STORED)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        if entries is None and "tracks" not in given:
             raise ValueError("give entries or a tracks table")
         self.entries = entries
-        self._tracks = tracks
+        self._given = given
+
+    def _stored(self, name: str, build) -> DataFrame:
+        given = self._given.get(name)
+        return given if given is not None else build()
 
     @cached_property
     def tracks(self) -> DataFrame:
-        if self._tracks is not None:
-            return self._tracks
-        return ingest.flatten_tracks(self.entries)
+        return self._stored("tracks", lambda: ingest.flatten_tracks(self.entries))
 
     @cached_property
     def track_dictionary(self) -> DataFrame:
-        return dictionaries.track_dictionary(self.tracks)
+        return self._stored("track_dictionary", lambda: dictionaries.track_dictionary(self.tracks))
 
     @cached_property
     def playlist_dictionary(self) -> DataFrame:
-        return dictionaries.playlist_dictionary(self.tracks)
+        return self._stored("playlist_dictionary", lambda: dictionaries.playlist_dictionary(self.tracks))
 
     @cached_property
     def track_counts(self) -> DataFrame:
-        return stats.track_counts(self.tracks)
+        return self._stored("track_counts", lambda: stats.track_counts(self.tracks))
 
     @cached_property
     def artist_counts(self) -> DataFrame:
-        return stats.artist_counts(self.tracks)
+        return self._stored("artist_counts", lambda: stats.artist_counts(self.tracks))
 
     @cached_property
     def playlist_sizes(self) -> DataFrame:
-        return stats.playlist_sizes(self.tracks)
+        return self._stored("playlist_sizes", lambda: stats.playlist_sizes(self.tracks))
 
     @cached_property
     def edges(self) -> DataFrame:
-        return interactions.interaction_edges(self.tracks, self.track_dictionary)
+        return self._stored("edges", lambda: interactions.interaction_edges(self.tracks, self.track_dictionary))

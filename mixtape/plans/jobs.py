@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixtape.operators import calls as calls_ops
-from mixtape.operators import ingest, lookups, recommend, stats
+from mixtape.operators import ingest, lookups, quality, recommend, stats
+from mixtape.plans import etl
 from mixtape.plans.assets import PlaylistAssets
+from mixtape.session import scratch_location
+from mixtape.sources import catalog
 from mixtape.sources.slices import limit_slices as keep_first_slices
 from mixtape.sources.tables import read_entries, read_table
 
@@ -241,3 +244,65 @@ def batch_recommend_cooccurrence(spark: SparkSession, data_dir: str) -> DataFram
 
 def call_outcome_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls_ops.call_outcome_daily(validated_calls_of(spark, data_dir), assets_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def slice_entry_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.slice_entry_checks(read_table(spark, data_dir, "slice_playlists"))
+
+
+def slice_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.slice_landing_audit(
+        read_table(spark, data_dir, "slice_playlists"), read_table(spark, data_dir, "slice_headers")
+    )
+
+
+def uri_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.uri_anomalies(read_table(spark, data_dir, "slice_playlists"))
+
+
+def uri_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.uri_spelling_conflicts(assets_of(spark, data_dir).track_counts)
+
+
+def artist_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.artist_namesakes(assets_of(spark, data_dir).tracks)
+
+
+# ---------------------------------------------------------------- documents, merge and the batch run
+
+
+def ingest_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the readable landed JSON documents; unreadable ones go to a quarantine folder."""
+    docs = read_table(spark, data_dir, "slice_documents")
+    return etl.ingest_documents(docs, quarantine_to=scratch_location(spark, "document-quarantine"))
+
+
+def merge_new_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.merge_new_slices(
+        read_entries(spark, data_dir),
+        read_table(spark, data_dir, "slice_headers"),
+        read_table(spark, data_dir, "slice_documents"),
+    )
+
+
+def full_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole batch job into a fresh folder under the shared checkpoint root."""
+    out = scratch_location(spark, "etl-run")
+    return etl.run_etl(spark, read_entries(spark, data_dir), out)
+
+
+def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job, then open its stored assets and count their rows."""
+    out = scratch_location(spark, "etl-run")
+    etl.run_etl(spark, read_entries(spark, data_dir), out).collect()
+    return catalog.row_counts(catalog.load_catalog(spark, out))
+
+
+def publish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job, then copy its outputs to a second location and list the copies."""
+    out = scratch_location(spark, "etl-run")
+    etl.run_etl(spark, read_entries(spark, data_dir), out).collect()
+    return catalog.publish_outputs(spark, out, scratch_location(spark, "published"))

@@ -18,6 +18,13 @@ from mixtape.operators.lookups import (
     TOP_ARTISTS_SQL,
     TOP_TRACKS_SQL,
 )
+from mixtape.operators.quality import (
+    ARTIST_NAMESAKES_SQL,
+    SLICE_ENTRY_CHECKS_SQL,
+    SLICE_LANDING_AUDIT_SQL,
+    URI_ANOMALIES_SQL,
+    URI_SPELLING_CONFLICTS_SQL,
+)
 from mixtape.operators.stats import (
     ARTIST_COUNTS_SQL,
     CATALOG_TOTALS_SQL,
@@ -261,3 +268,80 @@ LIMIT_SLICES = (
     "(SELECT DISTINCT slice_file FROM slice_playlists ORDER BY slice_file LIMIT 3)) "
     + TRACKS_SQL.replace("slice_playlists", "sp")
 )
+
+SLICE_ENTRY_CHECKS = SLICE_ENTRY_CHECKS_SQL
+SLICE_LANDING_AUDIT = SLICE_LANDING_AUDIT_SQL
+URI_ANOMALIES = URI_ANOMALIES_SQL
+URI_SPELLING_CONFLICTS = _q(URI_SPELLING_CONFLICTS_SQL)
+ARTIST_NAMESAKES = _q(ARTIST_NAMESAKES_SQL)
+
+# Slice documents held as JSON text, parsed like the Spark reader: invalid
+# JSON gives nothing, a pid that is not a JSON integer reads as null, and
+# tracks keep the six fixed fields.
+DOCUMENT_ENTRIES = """
+doc_entries AS (
+  SELECT doc_file AS slice_file,
+         CASE WHEN json_type(pj, '$.pid') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(pj, '$.pid') AS INTEGER) END AS pid,
+         CASE WHEN json_type(pj, '$.tracks') = 'ARRAY'
+              THEN json_transform(json_extract(pj, '$.tracks'),
+                   '[{"track_uri": "VARCHAR", "artist_name": "VARCHAR", "track_name": "VARCHAR",
+                      "album_name": "VARCHAR", "album_uri": "VARCHAR", "artist_uri": "VARCHAR"}]') END AS tracks
+  FROM (SELECT doc_file,
+               unnest(CASE WHEN json_type(body, '$.playlists') = 'ARRAY'
+                           THEN CAST(json_extract(body, '$.playlists') AS JSON[]) END) AS pj
+        FROM slice_documents WHERE json_valid(body)))
+"""
+
+INGEST_JSON_DOCUMENTS = "WITH " + DOCUMENT_ENTRIES + TRACKS_SQL.replace("slice_playlists", "doc_entries")
+
+MERGE_NEW_SLICES = (
+    "WITH "
+    + DOCUMENT_ENTRIES
+    + """,
+table_files AS (
+  SELECT DISTINCT s.slice_file, coalesce(h.landed_at, TIMESTAMPTZ '0001-01-01 00:00:00+00') AS landed_at, 0 AS source
+  FROM slice_playlists s LEFT JOIN slice_headers h USING (slice_file)),
+readable AS (SELECT doc_file AS slice_file, landed_at, 1 AS source FROM slice_documents WHERE json_valid(body)),
+winner AS (
+  SELECT slice_file, source FROM (
+    SELECT *, row_number() OVER (PARTITION BY slice_file ORDER BY landed_at DESC, source DESC) AS k
+    FROM (SELECT * FROM table_files UNION ALL SELECT * FROM readable))
+  WHERE k = 1),
+merged AS (
+  SELECT slice_file, pid,
+         list_transform(tracks, lambda t: {'track_uri': t.track_uri, 'artist_name': t.artist_name,
+                                           'track_name': t.track_name, 'album_name': t.album_name,
+                                           'album_uri': t.album_uri, 'artist_uri': t.artist_uri}) AS tracks
+  FROM slice_playlists WHERE slice_file IN (SELECT slice_file FROM winner WHERE source = 0)
+  UNION ALL
+  SELECT slice_file, pid, tracks FROM doc_entries WHERE slice_file IN (SELECT slice_file FROM winner WHERE source = 1))
+"""
+    + TRACKS_SQL.replace("slice_playlists", "merged")
+)
+
+_ASSET_ROWS = """
+SELECT 'tracks' AS asset, count(*) AS rows FROM tracks
+UNION ALL SELECT 'id_mappings', count(*) FROM track_dictionary
+UNION ALL SELECT 'playlist_mappings', count(*) FROM playlist_dictionary
+UNION ALL SELECT 'track_counts', count(*) FROM track_counts
+UNION ALL SELECT 'artist_counts', count(*) FROM artist_counts
+UNION ALL SELECT 'playlist_sizes', count(*) FROM playlist_sizes
+UNION ALL SELECT 'interactions', count(*) FROM edges
+"""
+FULL_ETL_RUN = _q(_ASSET_ROWS + "UNION ALL SELECT 'stats', CAST(1 AS BIGINT)")
+LOAD_CATALOG = _q(_ASSET_ROWS)
+
+CALL_OUTCOME_DAILY = _q(
+    f""", answered AS (
+      SELECT call_id FROM ({BATCH_STATS_CALLS})
+      UNION SELECT call_id FROM ({BATCH_TOP_LIST_CALLS})
+      UNION SELECT call_id FROM ({BATCH_SEARCH_CALLS})
+      UNION SELECT call_id FROM ({BATCH_PAGE_CALLS})
+      UNION SELECT call_id FROM ({BATCH_RECOMMEND_POPULAR})
+      UNION SELECT call_id FROM ({BATCH_RECOMMEND_COOCCURRENCE}))
+    SELECT CAST(timezone('UTC', called_at) AS DATE) AS day, route, count(*) AS calls,
+           count(*) FILTER (WHERE NOT valid) AS rejected, count(*) FILTER (WHERE late) AS late,
+           count(*) FILTER (WHERE valid AND call_id NOT IN (SELECT call_id FROM answered)) AS empty
+    FROM validated GROUP BY ALL"""
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
@@ -45,3 +46,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise the functions of a module by value when Spark sends them to Python workers.
+
+    Functions used in pandas UDFs are otherwise pickled by reference, which
+    requires the package to be installed on every executor.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

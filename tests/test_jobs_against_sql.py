@@ -40,6 +40,16 @@ CASES = {
     "batch_page_calls": (jobs.batch_page_calls, sql.BATCH_PAGE_CALLS),
     "batch_recommend_popular": (jobs.batch_recommend_popular, sql.BATCH_RECOMMEND_POPULAR),
     "batch_recommend_cooccurrence": (jobs.batch_recommend_cooccurrence, sql.BATCH_RECOMMEND_COOCCURRENCE),
+    "slice_entry_checks": (jobs.slice_entry_checks, sql.SLICE_ENTRY_CHECKS),
+    "slice_landing_audit": (jobs.slice_landing_audit, sql.SLICE_LANDING_AUDIT),
+    "uri_anomalies": (jobs.uri_anomalies, sql.URI_ANOMALIES),
+    "uri_spelling_conflicts": (jobs.uri_spelling_conflicts, sql.URI_SPELLING_CONFLICTS),
+    "artist_namesakes": (jobs.artist_namesakes, sql.ARTIST_NAMESAKES),
+    "ingest_json_documents": (jobs.ingest_json_documents, sql.INGEST_JSON_DOCUMENTS),
+    "merge_new_slices": (jobs.merge_new_slices, sql.MERGE_NEW_SLICES),
+    "full_etl_run": (jobs.full_etl_run, sql.FULL_ETL_RUN),
+    "load_catalog": (jobs.load_catalog, sql.LOAD_CATALOG),
+    "call_outcome_daily": (jobs.call_outcome_daily, sql.CALL_OUTCOME_DAILY),
 }
 
 
