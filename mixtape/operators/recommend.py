@@ -138,7 +138,19 @@ def recommend_cooccurrence_batch(
         .alias("limit"),
     )
     known = known_seed_ids(seeds, track_dict)
-    scores = cooccurrence_scores(known, edges).join(checked, "request_id")
+    return answer_known_seeds(known, checked, edges, track_dict, track_counts_df, max_limit)
+
+
+def answer_known_seeds(
+    known: DataFrame,
+    limits: DataFrame,
+    edges: DataFrame,
+    track_dict: DataFrame,
+    track_counts_df: DataFrame,
+    max_limit: int,
+) -> DataFrame:
+    """Rank co-occurrence candidates for requests given as resolved ``(request_id, seed_id)``."""
+    scores = cooccurrence_scores(known, edges).join(limits, "request_id")
     best = top_k_per_group(
         scores, ["request_id"], [F.col("score").desc(), F.col("track_id")], max_limit, "_pos", "limit"
     )

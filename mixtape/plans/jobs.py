@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixtape.operators import calls as calls_ops
-from mixtape.operators import ingest, lookups, quality, recommend, stats
+from mixtape.operators import graph, ingest, lookups, quality, recommend, stats
 from mixtape.plans import etl
 from mixtape.plans.assets import PlaylistAssets
 from mixtape.session import scratch_location
@@ -306,3 +306,44 @@ def publish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_location(spark, "etl-run")
     etl.run_etl(spark, read_entries(spark, data_dir), out).collect()
     return catalog.publish_outputs(spark, out, scratch_location(spark, "published"))
+
+
+# ---------------------------------------------------------------- graph
+
+
+def all_track_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = assets_of(spark, data_dir)
+    return graph.all_track_neighbors(a.edges, a.track_dictionary, 20)
+
+
+def frequent_track_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = assets_of(spark, data_dir)
+    return graph.frequent_track_pairs(a.edges, a.track_dictionary, graph.min_support_for(a.playlist_dictionary))
+
+
+def track_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = assets_of(spark, data_dir)
+    return graph.track_components(a.edges, a.track_dictionary)
+
+
+def track_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = assets_of(spark, data_dir)
+    return graph.ranked_tracks(graph.track_pagerank(a.edges), a.track_dictionary, 100)
+
+
+def seed_random_walk_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = assets_of(spark, data_dir)
+    seeds = recommend.known_seed_ids(_default_seed_frame(a), a.track_dictionary).select(
+        F.col("seed_id").alias("track_id")
+    ).distinct()
+    scores = graph.seeded_random_walk(a.edges, seeds)
+    return graph.ranked_tracks(scores, a.track_dictionary, 20, exclude=seeds)
+
+
+def near_duplicate_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.near_duplicate_playlists(assets_of(spark, data_dir).edges)
+
+
+def playlist_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = assets_of(spark, data_dir)
+    return graph.playlist_continuation(a.edges, a.track_dictionary, a.track_counts, 10)
