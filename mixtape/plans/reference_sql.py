@@ -345,3 +345,37 @@ CALL_OUTCOME_DAILY = _q(
            count(*) FILTER (WHERE valid AND call_id NOT IN (SELECT call_id FROM answered)) AS empty
     FROM validated GROUP BY ALL"""
 )
+
+_PAIRS = """
+, pairs AS (
+  SELECT x.track_id AS a, y.track_id AS b, count(*) AS shared
+  FROM edges x JOIN edges y ON x.playlist_id = y.playlist_id AND x.track_id < y.track_id
+  GROUP BY ALL)
+"""
+
+ALL_TRACK_NEIGHBORS = _q(
+    _PAIRS
+    + """, both_ways AS (SELECT a AS t, b AS n, shared FROM pairs UNION ALL SELECT b, a, shared FROM pairs),
+    ranked AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY shared DESC, n) AS rank FROM both_ways)
+    SELECT d1.track_uri, r.rank, d2.track_uri AS neighbor_uri, r.shared
+    FROM ranked r JOIN track_dictionary d1 ON d1.track_id = r.t JOIN track_dictionary d2 ON d2.track_id = r.n
+    WHERE r.rank <= 20"""
+)
+
+FREQUENT_TRACK_PAIRS = _q(
+    _PAIRS
+    + """, support AS (SELECT greatest(2, CAST(ceil(count(*) * 0.005) AS BIGINT)) AS m FROM playlist_dictionary)
+    SELECT d1.track_uri AS track_uri_a, d2.track_uri AS track_uri_b, p.shared AS playlists
+    FROM pairs p JOIN track_dictionary d1 ON d1.track_id = p.a JOIN track_dictionary d2 ON d2.track_id = p.b
+    WHERE p.shared >= (SELECT m FROM support)"""
+)
+
+PLAYLIST_CONTINUATION = _q(
+    """, req_seeds AS (SELECT e.playlist_id AS request_id, d.track_uri AS seed_uri
+                    FROM edges e JOIN track_dictionary d USING (track_id)),
+    req_limits AS (SELECT DISTINCT playlist_id AS request_id, 10 AS lim FROM edges)"""
+    + COOCCURRENCE_BODY.replace(
+        "SELECT request_id, row_number()", "SELECT playlist_id, rank, track_uri, count FROM (SELECT request_id AS playlist_id, row_number()"
+    )
+    + ")"
+)

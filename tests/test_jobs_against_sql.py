@@ -50,6 +50,9 @@ CASES = {
     "full_etl_run": (jobs.full_etl_run, sql.FULL_ETL_RUN),
     "load_catalog": (jobs.load_catalog, sql.LOAD_CATALOG),
     "call_outcome_daily": (jobs.call_outcome_daily, sql.CALL_OUTCOME_DAILY),
+    "all_track_neighbors": (jobs.all_track_neighbors, sql.ALL_TRACK_NEIGHBORS),
+    "frequent_track_pairs": (jobs.frequent_track_pairs, sql.FREQUENT_TRACK_PAIRS),
+    "playlist_continuation": (jobs.playlist_continuation, sql.PLAYLIST_CONTINUATION),
 }
 
 
