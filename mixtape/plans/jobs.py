@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixtape.operators import calls as calls_ops
-from mixtape.operators import graph, ingest, lookups, quality, recommend, stats
+from mixtape.operators import graph, ingest, lookups, quality, recommend, sketches, stats
 from mixtape.plans import etl
 from mixtape.plans.assets import PlaylistAssets
 from mixtape.session import scratch_location
@@ -347,3 +347,19 @@ def near_duplicate_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
 def playlist_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
     a = assets_of(spark, data_dir)
     return graph.playlist_continuation(a.edges, a.track_dictionary, a.track_counts, 10)
+
+
+# ---------------------------------------------------------------- approximate statistics
+
+
+def approx_distinct_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = assets_of(spark, data_dir)
+    return sketches.approx_distinct_totals(a.entries, a.tracks)
+
+
+def approx_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_tracks(assets_of(spark, data_dir).tracks)
+
+
+def approx_playlist_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_size_quantiles(assets_of(spark, data_dir).playlist_sizes)
