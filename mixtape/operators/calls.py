@@ -30,9 +30,10 @@ RECOMMEND_ROUTES = ("recommend_popular", "recommend_cooccurrence")
 LATE_AFTER_SQL = "INTERVAL 1 HOUR"
 
 
-def utc_day(col: str):
+def utc_day(col):
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(col)) / 86400).cast("int"))
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
 
 
 def _between(c, lo: int, hi: int):
@@ -47,8 +48,13 @@ def validated_calls(calls: DataFrame) -> DataFrame:
     result_limit 8 for search and 20 otherwise); the first failed check
     gives the reason.
     """
+    return flag_calls(calls.dropDuplicates(["call_id"]))
+
+
+def flag_calls(calls: DataFrame) -> DataFrame:
+    """Effective parameters, ``reason``, ``valid`` and ``late`` of each call row (no deduplication)."""
     route = F.col("route")
-    c = calls.dropDuplicates(["call_id"]).select(
+    c = calls.select(
         "call_id",
         "route",
         "called_at",

@@ -39,3 +39,29 @@ TRACKS_COLUMNS = (
 TRACKS_BASE_COLUMNS = TRACKS_COLUMNS[:-3]
 
 RECOMMENDATION_COLUMNS = ("rank", "track_uri", "track_name", "artist_name", "count", "score")
+
+# Read schema of a landed slice table file: the slice name, pid and the fixed
+# track fields (other columns and track fields are pruned at the scan).
+LANDED_SLICE_SCHEMA = T.StructType(
+    [
+        T.StructField("slice_file", T.StringType()),
+        T.StructField("pid", T.IntegerType()),
+        T.StructField("tracks", T.ArrayType(TRACK_STRUCT)),
+    ]
+)
+
+# Schema of the lookup and recommendation call log.
+CALL_SCHEMA = T.StructType(
+    [
+        T.StructField("call_id", T.LongType()),
+        T.StructField("route", T.StringType()),
+        T.StructField("called_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("seeds", T.ArrayType(T.StringType())),
+        T.StructField("q", T.StringType()),
+        T.StructField("top_n", T.IntegerType()),
+        T.StructField("result_limit", T.IntegerType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("page_size", T.IntegerType()),
+    ]
+)
