@@ -176,9 +176,11 @@ def answer_search_calls(validated: DataFrame, assets: PlaylistAssets) -> DataFra
         .join(counted, "track_name")
         .where(F.upper("track_name").contains(F.col("pattern")))
     )
-    per_call = calls.join(matched, "pattern")
-    best = top_k_per_group(per_call, ["call_id"], track_count_order(), 50, "rank", "limit")
-    return best.select("call_id", "rank", "track_uri", "track_name", "artist_name", "count")
+    # The ranking depends only on the text, so each distinct text is ranked
+    # once and calls with the same text share its list.
+    per_pattern = top_k_per_group(matched, ["pattern"], track_count_order(), 50, "rank")
+    per_call = calls.join(per_pattern, "pattern").where(F.col("rank") <= F.col("limit"))
+    return per_call.select("call_id", "rank", "track_uri", "track_name", "artist_name", "count")
 
 
 def answer_page_calls(validated: DataFrame, assets: PlaylistAssets) -> DataFrame:

@@ -13,6 +13,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from mixtape.operators import dictionaries, ingest, interactions, stats
+from mixtape.session import ensure_checkpoint_dir
+
+def written(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 STORED = ("tracks", "track_dictionary", "playlist_dictionary", "track_counts", "artist_counts", "playlist_sizes", "edges")
 
@@ -39,7 +46,12 @@ class PlaylistAssets:
 
     @cached_property
     def tracks(self) -> DataFrame:
-        return self._stored("tracks", lambda: ingest.flatten_tracks(self.entries))
+        """The fact table, written once to the shared checkpoint folder when built here.
+
+        Every other table reads it, so the nested input is parsed and
+        exploded once per bundle rather than once per derived table.
+        """
+        return self._stored("tracks", lambda: written(ingest.flatten_tracks(self.entries)))
 
     @cached_property
     def track_dictionary(self) -> DataFrame:
