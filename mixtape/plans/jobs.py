@@ -363,3 +363,26 @@ def approx_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_playlist_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_size_quantiles(assets_of(spark, data_dir).playlist_sizes)
+
+
+# ---------------------------------------------------------------- latent factors
+
+
+def als_track_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mixtape.operators import factors
+
+    a = assets_of(spark, data_dir)
+    return factors.factor_table(factors.train_als(a.edges), a.track_dictionary)
+
+
+def als_recommend_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer valid logged co-occurrence calls by learned factors (candidates from shared playlists)."""
+    from mixtape.operators import factors
+
+    a = assets_of(spark, data_dir)
+    calls = calls_ops.valid_calls(validated_calls_of(spark, data_dir), "recommend_cooccurrence")
+    seeds = recommend.seeds_from_lists(calls)
+    limits = calls.select(F.col("call_id").alias("request_id"), F.col("result_limit").alias("limit"))
+    model = factors.train_als(a.edges)
+    out = factors.recommend_by_factors(seeds, limits, a.edges, a.track_dictionary, model)
+    return out.withColumnRenamed("request_id", "call_id")
