@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixtape.functions.ranking import track_count_order, renumber, top_k_per_group
+from mixtape.functions.ranking import top_k_per_group, track_count_order
 from mixtape.functions.textmatch import substring_matches
 from mixtape.operators import lookups, recommend, stats
 from mixtape.plans.assets import PlaylistAssets

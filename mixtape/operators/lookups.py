@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixtape.functions.indexing import with_row_index
-from mixtape.functions.ranking import artist_count_order, track_count_order, renumber, top_k
+from mixtape.functions.ranking import artist_count_order, top_k, track_count_order
 
 
 def top_tracks(track_counts_df: DataFrame, limit: int = 20) -> DataFrame:

@@ -20,12 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mixtape.functions.indexing import with_row_index
-from mixtape.functions.ranking import track_count_order, renumber, top_k, top_k_per_group
+from mixtape.functions.ranking import renumber, top_k, top_k_per_group, track_count_order
 from mixtape.functions.uris import NAMESPACE, normalize_seed
 
 MAX_LIMIT = 200
