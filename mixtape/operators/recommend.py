@@ -93,8 +93,13 @@ def seed_cooccurrence(seed_ids: DataFrame, edges: DataFrame) -> DataFrame:
 def cooccurrence_scores(known: DataFrame, edges: DataFrame) -> DataFrame:
     """``(request_id, track_id, score)`` for every non-seed track with score > 0."""
     together = seed_cooccurrence(known.select("seed_id"), edges)
+    # Partial sums rarely combine on the map side (rows of one request meet
+    # only across seeds), so the rows are shuffled once by request and summed
+    # there; the per-request ranking that follows reuses this partitioning.
+    n = 4 * int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scores = (
         known.join(together, "seed_id")
+        .repartition(n, "request_id")
         .groupBy("request_id", "track_id")
         .agg(F.sum("together").cast("long").alias("score"))
     )
