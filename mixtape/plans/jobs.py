@@ -101,8 +101,11 @@ def summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary document, also written as one JSON document under the scratch root."""
     a = assets_of(spark, data_dir)
-    return stats.dataset_summary(a.track_counts, a.artist_counts, a.playlist_sizes, top_n=10)
+    summary = stats.dataset_summary(a.track_counts, a.artist_counts, a.playlist_sizes, top_n=10)
+    catalog.write_summary_json(summary, scratch_location(spark, "summary") + "/stats.json")
+    return summary
 
 
 def catalog_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +197,10 @@ def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_api_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calls_ops.validate_api_calls(read_table(spark, data_dir, "api_calls"))
+    """Validated calls; rejected ones are also written to a quarantine with their reason."""
+    log = read_table(spark, data_dir, "api_calls")
+    catalog.write_quarantine(calls_ops.rejected_calls(log), scratch_location(spark, "call-quarantine"))
+    return calls_ops.validate_api_calls(log)
 
 
 def normalize_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +256,11 @@ def call_outcome_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_entry_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.slice_entry_checks(read_table(spark, data_dir, "slice_playlists"))
+    """Failed entry checks; the failing entries are also written to a quarantine table."""
+    playlists = read_table(spark, data_dir, "slice_playlists")
+    checks = quality.slice_entry_checks(playlists)
+    catalog.write_quarantine(quality.quarantine_entries(playlists, checks), scratch_location(spark, "entry-quarantine"))
+    return checks
 
 
 def slice_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
