@@ -16,7 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixtape.schemas import PLAYLIST_STRUCT, SLICE_SCHEMA, TRACK_FIELDS
+from pyspark.sql import types as T
+
+from mixtape.schemas import PLAYLIST_STRUCT, SLICE_SCHEMA, TRACK_FIELDS, TRACK_STRUCT
 
 
 def _tracks_projection(tracks: Column) -> Column:
@@ -64,10 +66,13 @@ def entries_from_table(playlists: DataFrame, slice_col: str = "slice_file") -> D
     Only the slice name, pid and the six fixed track fields are read, so the
     Parquet scan prunes every other column, nested ones included.
     """
+    # Field-by-field extraction lets the Parquet reader skip unused nested
+    # fields; zipping rebuilds the elements (a null array stays null).
+    fields = [F.col("tracks")[name].alias(name) for name in TRACK_FIELDS]
     return playlists.select(
         F.col(slice_col).alias("slice_id"),
         F.col("pid").cast("int").alias("pid"),
-        _tracks_projection(F.col("tracks")).alias("tracks"),
+        F.arrays_zip(*fields).cast(T.ArrayType(TRACK_STRUCT)).alias("tracks"),
     )
 
 
