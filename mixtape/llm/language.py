@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixtape.llm.columns import with_results
 from mixtape.llm.textcodes import Block, CharTables, blocks, char_tables, segment_sums
 
 UNDETERMINED = "und"
@@ -99,6 +100,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             yield pd.DataFrame({"lang": found, "score": score})
 
     found = identify(F.coalesce(F.col(text_col), F.lit("")))
-    return docs.withColumn("_language", found).withColumns(
-        {"lang_pred": F.col("_language.lang"), "lang_score": F.col("_language.score")}
-    ).drop("_language")
+    return with_results(docs, found, {"lang_pred": "lang", "lang_score": "score"})

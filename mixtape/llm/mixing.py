@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixtape.llm.columns import held_columns
 from mixtape.session import ensure_checkpoint_dir
 
 _PARTS = 1024
@@ -95,8 +96,8 @@ def mix_sources(
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
-    sized = docs.withColumns({"_source": key, "_size": size.cast("long")})
-    sizes = sized.select(F.col(id_col).alias("_id"), "_source", "_size").checkpoint()
+    sized = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"), key.alias("_source"), size.cast("long").alias("_size"))
+    sizes = sized.drop("row").checkpoint()
 
     def small(table: DataFrame) -> DataFrame:
         """One row a source: broadcast while that is a bounded number of rows."""
@@ -128,7 +129,7 @@ def mix_sources(
     )
     settled = cuts.join(last, "_source", "left").checkpoint()
     taken = (F.col("_place") < F.col("_cut")) | F.coalesce(F.col("_draw") == F.col("_last"), F.lit(False))
-    result = _ranked(sized.drop("size", "source_size", "target", "copies"), small(settled), id_col, seed)
-    return result.withColumns({"size": F.col("_size"), "copies": F.col("_whole") + taken.cast("int")}).select(
-        *(c for c in docs.columns if c not in ("size", "source_size", "target", "copies")), "size", "source_size", "target", "copies"
-    )
+    results = ("size", "source_size", "target", "copies")
+    return _ranked(sized, small(settled), "_id", seed).withColumns(
+        {"size": F.col("_size"), "copies": F.col("_whole") + taken.cast("int")}
+    ).select(*held_columns(docs, results), *results)

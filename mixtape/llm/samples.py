@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: A label's rows are ranked in so many parts, which keeps the ranks low enough to be cut before the shuffle.
+_PARTS = 8
+
 
 def held_in(id_col: str, parts: int, held_out: int) -> Column:
     """True for rows whose id may be learned from: crc32 of the id modulo ``parts`` is not ``held_out``."""
@@ -17,8 +20,8 @@ def labelled_texts(
     label_col: str,
     id_col: str = "doc_id",
     text_col: str = "text",
-    per_label: int = 1000,
-    max_rows: int = 6000,
+    per_label: int = 4000,
+    max_rows: int = 8000,
     max_chars: int = 10000,
 ) -> tuple[list[str], list]:
     """Texts and labels to fit a classifier on, collected to the driver.
@@ -29,12 +32,12 @@ def labelled_texts(
     a label or an id are left out.
     """
     key = F.xxhash64(F.col("id"))
-    by_label = Window.partitionBy("label").orderBy(key, "id")
+    by_label = Window.partitionBy("label", F.pmod(key, F.lit(_PARTS))).orderBy(key, "id")
     ids = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
         .where(F.col("id").isNotNull() & F.col("label").isNotNull())
         .withColumn("rank", F.row_number().over(by_label))
-        .where(F.col("rank") <= per_label)
+        .where(F.col("rank") <= -(-per_label // _PARTS))
         .orderBy("rank", "label")
         .limit(max_rows)
         .drop("rank")

@@ -8,10 +8,11 @@ keeps the positions whose code has odd overlap with the mask's number. Up to r
 differing positions never span all codes, so some mask hides them all, and
 every pair within the radius collides in that table. No pair is missed.
 
-Fingerprints with company are then linked exactly and without forming pairs:
-two of them are within two bits if, and only if, changing at most one bit of
-each can make them equal. At most 65 fingerprints share such a midpoint, so a
-large group of near copies costs as much a row as a small one.
+Fingerprints that share a table's key are then compared without forming pairs:
+they can differ only in the positions which that table hides, and two of them
+are within two bits if, and only if, changing at most one such bit of each can
+make them equal. At most 65 fingerprints share such a midpoint, so a large
+group of near copies costs as much a row as a small one.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixtape.llm.components import connected_components
@@ -83,13 +84,20 @@ def _signed(number: int) -> int:
 def similar_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """Links that join every set of distinct fingerprints reachable over steps of at most two bits."""
     own = F.col("fingerprint")
-    tables = F.array(*(F.struct(F.lit(i).alias("table"), own.bitwiseAND(F.lit(_signed(mask))).alias("key")) for i, mask in enumerate(covering_masks(2))))
+    tables = F.array(
+        *(
+            F.struct(F.lit(i).alias("table"), own.bitwiseAND(F.lit(_signed(mask))).alias("key"), F.lit(~_signed(mask)).alias("hidden"))
+            for i, mask in enumerate(covering_masks(2))
+        )
+    )
     placed = fingerprints.select(own, F.explode(tables).alias("at")).select(own, "at.*")
     shared = placed.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    company = placed.join(shared, ["table", "key"]).select(own).distinct()
-    near = F.array(own, *(own.bitwiseXOR(F.lit(_signed(1 << bit))) for bit in range(BITS)))
+    company = placed.join(shared, ["table", "key"]).groupBy("fingerprint").agg(F.bit_or("hidden").alias("hidden"))
+    changed = [
+        F.when(F.getbit("hidden", F.lit(bit)) == 1, own.bitwiseXOR(F.lit(_signed(1 << bit)))) for bit in range(BITS)
+    ]
     met = (
-        company.select(own, F.explode(near).alias("midpoint"))
+        company.select(own, F.explode(F.array_compact(F.array(own, *changed))).alias("midpoint"))
         .groupBy("midpoint")
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
@@ -98,28 +106,45 @@ def similar_fingerprints(fingerprints: DataFrame) -> DataFrame:
     return links.where("fingerprint <> to").select("fingerprint", "to").distinct()
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
+    """``id``, ``digest`` of the text, ``fingerprint``, ``root`` (one a group) and ``component_id`` of every row."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _digest(text_col).alias("digest"))
+    printed = with_fingerprint(texts, "text", shingle).select("id", "digest", "fingerprint").checkpoint()
+    classes = printed.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    parts = connected_components(similar_fingerprints(classes.select("fingerprint")))
+    rooted = classes.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("root")
+    )
+    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return printed.join(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
+def _digest(text_col: str) -> Column:
+    return F.xxhash64(F.col(text_col))
+
+
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
     """``id_col``, ``fingerprint`` and ``component_id`` (the smallest id reachable over links) for every row.
 
     Fingerprints link at two or fewer differing bits. Equal fingerprints are
     compared once, however many texts share them. Texts without words link with
     each other and with any text whose fingerprint is that close to 0. Repeated
-    rows stay, and an empty table gives no rows.
+    rows stay, null ids are never the smallest of a group with others, and an
+    empty table gives no rows.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    printed = with_fingerprint(docs.select(id_col, text_col), text_col, shingle).select(id_col, "fingerprint").checkpoint()
-    classes = printed.groupBy("fingerprint").agg(F.min(id_col).alias("_least"))
-    parts = connected_components(similar_fingerprints(classes.select("fingerprint")))
-    rooted = classes.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "_least", F.coalesce("component", "fingerprint").alias("_root")
-    )
-    smallest = rooted.groupBy("_root").agg(F.min("_least").alias("component_id"))
-    return printed.join(rooted.join(smallest, "_root").select("fingerprint", "component_id"), "fingerprint").select(
-        id_col, "fingerprint", "component_id"
-    )
+    return _grouped(docs, id_col, text_col, shingle).select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep the row with the smallest id of each group of near copies, with all its columns."""
-    groups = simhash_groups(docs, id_col, text_col)
-    return docs.join(groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct(), id_col, "left_semi")
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
+    """Keep one row of each group of near copies, with all its columns.
+
+    The row with the smallest id stays; a row without an id only if none in its
+    group has one. Of rows repeated with their id and text, one stays.
+    """
+    groups = _grouped(docs, id_col, text_col, shingle)
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("first"))
+    row = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), _digest(text_col).alias("digest"))
+    kept = first.select(F.col("first.id").alias("kept_id"), F.col("first.digest").alias("kept_digest"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+    return row.join(kept, same, "left_semi").dropDuplicates(["id", "digest"]).select("row.*")

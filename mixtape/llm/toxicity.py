@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixtape.llm.columns import with_results
 from mixtape.llm.textcodes import Block, CharTables, SpanHasher, blocks, char_tables, runs
 
 CHAIN_CHARS = 1 << 23
@@ -263,6 +264,4 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
             yield pd.DataFrame({"score": np.concatenate([p[0] for p in parts]), "spans": [s for p in parts for s in p[1]]})
 
     found = tag(F.coalesce(F.col(text_col), F.lit("")))
-    return docs.withColumn("_toxicity", found).withColumns(
-        {"toxicity": F.col("_toxicity.score"), "toxic_spans": F.col("_toxicity.spans")}
-    ).drop("_toxicity")
+    return with_results(docs, found, {"toxicity": "score", "toxic_spans": "spans"})

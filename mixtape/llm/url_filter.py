@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixtape.llm.columns import held_columns
+
 BUCKETS = 1 << 12
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -68,13 +69,14 @@ def filter_urls(urls: DataFrame, model: PipelineModel, rules: Sequence[Rule], ur
     query. Input columns with one of the four names are replaced.
     """
     ordered = sorted(rules, key=lambda rule: (-len(rule[1] + rule[2]), rule[1], rule[2]))
-    named = urls.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
+    packed = urls.select(F.struct("*").alias("row"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     fits = [
         ((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(path)
         for _, host, path in ordered
     ]
-    decided = model.transform(_with_grams(named, F.col("host"), F.col("path")))
+    decided = model.transform(_with_grams(packed, F.col("host"), F.col("path")))
     learned = F.when(F.col("_blocked") == 1.0, "block").otherwise("allow")
     rule = F.coalesce(F.lit(None).cast("string"), *(F.when(fit, host + path) for fit, (_, host, path) in zip(fits, ordered, strict=True)))
     verdict = F.coalesce(*(F.when(fit, verdict) for fit, (verdict, _, _) in zip(fits, ordered, strict=True)), learned)
-    return decided.withColumns({"rule": rule, "verdict": verdict}).drop("_grams", "_features", "_raw", "_chance", "_blocked")
+    results = ("host", "path", "rule", "verdict")
+    return decided.withColumns({"rule": rule, "verdict": verdict}).select(*held_columns(urls, results), *results)
