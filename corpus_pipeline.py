@@ -33,8 +33,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Secrets in the texts are replaced by a mark; all documents stay."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Secrets in the texts are replaced by a mark; all documents stay, and those without a secret as they are."""
+    clean = redact_secrets(docs.select(F.struct("*").alias("row"), "text"))
+    changed = F.col("text") != F.col("row.text")
+    new = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))}
+    return clean.select(*(new.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
