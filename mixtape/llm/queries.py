@@ -36,7 +36,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from three quarters of the labelled documents; the rest stays for testing."""
-    return fit_toxicity(*labelled_texts(docs, labels.where(held_in("doc_id", 4, 2)), "toxic"))
+    return fit_toxicity(*labelled_texts(docs, labels.where(held_in("doc_id", 4, 2)), "toxic", per_label=2000))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,11 +129,11 @@ def _offending(forms: np.ndarray, toxic: np.ndarray, clean: np.ndarray, share: f
     return np.sort(forms[found[toxic[found] >= 9 * clean[found]]])
 
 
-def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 150, windows: int = 20000) -> ToxicityModel:
+def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 100, windows: int = 6000) -> ToxicityModel:
     """Label the tokens of a bounded sample and train the chain on them.
 
-    ``windows`` bounds the training sequences of 64 tokens; those with an
-    offending token come first. Without a toxic or a clean text every score is
+    ``windows`` bounds the training sequences of 64 tokens; up to three quarters
+    of them hold a telling form. Without a toxic or a clean text every score is
     near 0.
     """
     tables = char_tables()
@@ -147,30 +147,38 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 150, windows
         forms, starts, _ = _tokens(block, tables)
         found.append(forms)
         sizes.append(np.diff(np.searchsorted(starts, np.append(block.starts, len(block.codes)))))
-    forms, size = np.concatenate(found, axis=1), np.concatenate(sizes)
+    size = np.concatenate(sizes)
     first = np.cumsum(size) - size
-    own = np.flatnonzero((size > 0) & _distinct_texts(forms[0], first, size))
+    own = np.flatnonzero((size > 0) & _distinct_texts(np.concatenate([forms[0] for forms in found]), first, size))
     share = float(marks[own].mean()) if len(own) else 0.0
     if not 0 < share < 1:
         return untrained
 
     held = {True: [], False: []}
-    for i in own:
-        held[bool(marks[i])].append(np.unique(forms[:, first[i] : first[i] + size[i]]))
+    begins = np.cumsum([0, *(forms.shape[1] for forms in found)])
+    for i, part in zip(own, np.searchsorted(begins, first[own], "right") - 1, strict=True):
+        at = first[i] - begins[part]
+        held[bool(marks[i])].append(np.unique(found[part][:, at : at + size[i]]))
     candidates, toxic = np.unique(np.concatenate(held[True]), return_counts=True)
     candidates, toxic = candidates[(toxic > 1) & (candidates > 0)], toxic[(toxic > 1) & (candidates > 0)]
-    clean = np.bincount(_places(np.concatenate(held[False]), candidates), minlength=len(candidates) + 1)[: len(candidates)]
-    offending = _offending(candidates, toxic, clean, share)
+    clean = np.zeros(len(candidates) + 1, np.int64)
+    for forms in held.pop(False):
+        clean[_places(forms, candidates)] += 1
+    offending = _offending(candidates, toxic, clean[:-1], share)
     if not len(offending):
         return untrained
-    places = _places(forms, offending)
-    truth = (places < len(offending)).any(axis=0) & np.repeat(marks, size)
+    places = np.concatenate([_places(forms, offending).astype(np.int32) for forms in found], axis=1)
+    del found
+    telling = (places < len(offending)).any(axis=0)
+    truth = telling & np.repeat(marks, size)
 
     cuts = np.concatenate([np.arange(first[i], first[i] + size[i], _WINDOW) for i in own])
     ends = np.concatenate([np.full(-(-size[i] // _WINDOW), first[i] + size[i]) for i in own])
     length = np.minimum(cuts + _WINDOW, ends) - cuts
-    before = np.concatenate(([0], np.cumsum(truth)))
-    order = np.argsort(before[cuts + length] == before[cuts], kind="stable")[:windows]
+    before = np.concatenate(([0], np.cumsum(telling)))
+    order = np.random.default_rng(3).permutation(len(cuts))
+    order = order[np.argsort(before[cuts + length][order] == before[cuts][order], kind="stable")]
+    order = np.concatenate((order[: windows - windows // 4], order[windows - windows // 4 :][::-1][: windows // 4]))
     cuts, length = cuts[order], length[order]
     begins = np.cumsum(length) - length
     at = np.repeat(cuts - begins, length) + np.arange(length.sum())
