@@ -24,7 +24,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HELD_WORDS = 300_000
+from mixtape.llm.textcodes import cuts
+
+HELD_WORDS = 200_000
+PIECE_CHARS = 1 << 21
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_BLANK}\p{{L}}\p{{N}}]+"
 _RARE_SPACE = regex.compile(f"[{_BLANK}--[\\t-\\r ]]", regex.V1)
@@ -223,7 +226,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _Encoder(vocabulary)
         for batch in batches:
-            yield pd.Series(encoder.encode(batch.tolist()), dtype=object)
+            texts = batch.tolist()
+            for first, last in cuts(texts, PIECE_CHARS):
+                yield pd.Series(encoder.encode(texts[first:last]), dtype=object)
 
     return docs.withColumn("token_ids", encoded(F.coalesce(F.col(text_col), F.lit(""))))
 

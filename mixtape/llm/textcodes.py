@@ -49,16 +49,22 @@ class Block:
     stops: np.ndarray
 
 
-def blocks(texts: Sequence[str], block_chars: int = BLOCK_CHARS) -> Iterator[Block]:
-    """Cut a batch into blocks of whole texts."""
+def cuts(texts: Sequence[str], most_chars: int) -> Iterator[tuple[int, int]]:
+    """Cut a batch into runs of whole texts of about ``most_chars`` characters, or one longer text."""
     first, held = 0, 0
     for i, text in enumerate(texts):
-        if i > first and held + len(text) > block_chars:
-            yield _block(texts, first, i)
+        if i > first and held + len(text) > most_chars:
+            yield first, i
             first, held = i, 0
         held += len(text) + 1
     if first < len(texts):
-        yield _block(texts, first, len(texts))
+        yield first, len(texts)
+
+
+def blocks(texts: Sequence[str], block_chars: int = BLOCK_CHARS) -> Iterator[Block]:
+    """Cut a batch into blocks of whole texts."""
+    for first, last in cuts(texts, block_chars):
+        yield _block(texts, first, last)
 
 
 def _block(texts: Sequence[str], first: int, last: int) -> Block:

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixtape.llm.columns import with_results
-from mixtape.llm.textcodes import Block, CharTables, SpanHasher, blocks, char_tables, runs
+from mixtape.llm.textcodes import Block, CharTables, SpanHasher, blocks, char_tables, cuts, runs
 
-CHAIN_CHARS = 1 << 23
+CHAIN_CHARS = 1 << 22
 _WINDOW = 64
 _BEGINNINGS = (4, 5, 6)
 _WHOLE = np.uint64(0x5851F42D4C957F2D)
@@ -172,16 +172,16 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 100, windows
     telling = (places < len(offending)).any(axis=0)
     truth = telling & np.repeat(marks, size)
 
-    cuts = np.concatenate([np.arange(first[i], first[i] + size[i], _WINDOW) for i in own])
+    begun = np.concatenate([np.arange(first[i], first[i] + size[i], _WINDOW) for i in own])
     ends = np.concatenate([np.full(-(-size[i] // _WINDOW), first[i] + size[i]) for i in own])
-    length = np.minimum(cuts + _WINDOW, ends) - cuts
+    length = np.minimum(begun + _WINDOW, ends) - begun
     before = np.concatenate(([0], np.cumsum(telling)))
-    order = np.random.default_rng(3).permutation(len(cuts))
-    order = order[np.argsort(before[cuts + length][order] == before[cuts][order], kind="stable")]
+    order = np.random.default_rng(3).permutation(len(begun))
+    order = order[np.argsort(before[begun + length][order] == before[begun][order], kind="stable")]
     order = np.concatenate((order[: windows - windows // 4], order[windows - windows // 4 :][::-1][: windows // 4]))
-    cuts, length = cuts[order], length[order]
+    begun, length = begun[order], length[order]
     begins = np.cumsum(length) - length
-    at = np.repeat(cuts - begins, length) + np.arange(length.sum())
+    at = np.repeat(begun - begins, length) + np.arange(length.sum())
     return _train(untrained, offending, places[:, at], truth[at].astype(float), begins, length, rounds)
 
 
@@ -263,13 +263,9 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
     def tag(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch.tolist()
-            parts, held, first = [], 0, 0
-            for i, text in enumerate([*texts, ""]):
-                if i == len(texts) or (i > first and held + len(text) > CHAIN_CHARS):
-                    parts.append(score_texts(texts[first:i], model))
-                    first, held = i, 0
-                held += len(text)
-            yield pd.DataFrame({"score": np.concatenate([p[0] for p in parts]), "spans": [s for p in parts for s in p[1]]})
+            for first, last in cuts(texts, CHAIN_CHARS):
+                score, spans = score_texts(texts[first:last], model)
+                yield pd.DataFrame({"score": score, "spans": spans})
 
     found = tag(F.coalesce(F.col(text_col), F.lit("")))
     return with_results(docs, found, {"toxicity": "score", "toxic_spans": "spans"})
