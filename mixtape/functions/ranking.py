@@ -1,7 +1,8 @@
 """Total orders and bounded top-k helpers.
 
 Ties are common in popularity data, so every ranked list here carries a total
-order: the measure first, then the natural keys. Top-k cuts use
+order: the measure first, then the natural keys. Global cuts keep k rows per
+task before they meet; cuts per group use
 ``row_number`` with a literal bound, which Spark turns into a partial
 per-partition limit before any shuffle, so a group never holds more than k
 rows past the map side.
@@ -28,8 +29,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     """The first ``k`` rows of ``df`` in ``order``, numbered 1..k in ``rank_col``."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    w = Window.orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w).cast("long")).where(F.col(rank_col) <= k)
+    return df.orderBy(*order).limit(k).withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
 def top_k_per_group(

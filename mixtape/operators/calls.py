@@ -121,7 +121,7 @@ def answer_stats_calls(validated: DataFrame, assets: PlaylistAssets) -> DataFram
     a_lists = wanted.join(artists, "rank").groupBy("call_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "artist_name", "count"))).alias("top_artists")
     )
-    totals = stats.summary_totals(assets.track_counts, assets.artist_counts, assets.playlist_sizes)
+    totals = stats.summary_totals(assets.track_counts, assets.artist_counts, assets.sizes)
     empty_t = F.array().cast("array<struct<rank:bigint,track_name:string,artist_name:string,count:bigint>>")
     empty_a = F.array().cast("array<struct<rank:bigint,artist_name:string,count:bigint>>")
     return (
@@ -224,15 +224,52 @@ def answer_cooccurrence_calls(validated: DataFrame, assets: PlaylistAssets) -> D
     return out.withColumnRenamed("request_id", "call_id")
 
 
+def answered_cooccurrence_calls(validated: DataFrame, assets: PlaylistAssets) -> DataFrame:
+    """``call_id`` of the co-occurrence calls that get rows, without ranking most of them.
+
+    A call gets rows if its best ``limit`` candidates include a counted track.
+    That is sure if some seed shares playlists with more counted tracks than
+    the call has seeds, and all seeds together with fewer uncounted tracks than
+    the limit. Only the other calls are answered in full.
+    """
+    seeds, limits = _recommend_requests(validated, "recommend_cooccurrence")
+    known = recommend.known_seed_ids(seeds, assets.track_dictionary)
+    counted = assets.track_dictionary.join(assets.track_counts.select("track_uri"), "track_uri", "left_semi")
+    together = recommend.seed_cooccurrence(known.select("seed_id"), assets.edges)
+    per_seed = (
+        together.join(counted.select("track_id", F.lit(1).alias("counted")), "track_id", "left")
+        .groupBy("seed_id")
+        .agg(F.count("counted").alias("counted"), F.count_if(F.col("counted").isNull()).alias("uncounted"))
+    )
+    per_call = known.join(per_seed, "seed_id").groupBy("request_id").agg(
+        F.max("counted").alias("counted"), F.sum("uncounted").alias("uncounted"), F.count("*").alias("seeds")
+    )
+    judged = per_call.join(limits, "request_id").select(
+        "request_id", ((F.col("counted") > F.col("seeds")) & (F.col("uncounted") < F.col("limit"))).alias("sure")
+    ).checkpoint()
+    open_calls = judged.where(~F.col("sure")).select("request_id")
+    ranked = recommend.recommend_cooccurrence_batch(
+        seeds.join(open_calls, "request_id", "left_semi"),
+        limits.join(open_calls, "request_id", "left_semi"),
+        assets.edges,
+        assets.track_dictionary,
+        assets.track_counts,
+    )
+    found = judged.where("sure").select("request_id").unionByName(ranked.select("request_id").distinct())
+    return found.withColumnRenamed("request_id", "call_id")
+
+
 def call_outcome_daily(validated: DataFrame, assets: PlaylistAssets) -> DataFrame:
     """Per UTC day and route: calls, rejected, late, and valid calls answered with no rows."""
+    rows = assets.sizes.select(F.coalesce(F.sum("track_count"), F.lit(0))).scalar()
+    pages = valid_calls(validated, "tracks").where(F.col("page").cast("long") * F.col("page_size") < rows)
     answered = (
-        answer_stats_calls(validated, assets).select("call_id")
+        valid_calls(validated, "stats").select("call_id")
         .unionByName(answer_top_list_calls(validated, assets).select("call_id"))
         .unionByName(answer_search_calls(validated, assets).select("call_id"))
-        .unionByName(answer_page_calls(validated, assets).select("call_id"))
+        .unionByName(pages.select("call_id"))
         .unionByName(answer_popular_calls(validated, assets).select("call_id"))
-        .unionByName(answer_cooccurrence_calls(validated, assets).select("call_id"))
+        .unionByName(answered_cooccurrence_calls(validated, assets))
         .distinct()
         .select("call_id", F.lit(True).alias("answered"))
     )

@@ -7,11 +7,14 @@ hash ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixtape.functions.indexing import dense_ids
 from mixtape.functions.uris import NAMESPACE, hash_id, strip_prefix
+from mixtape.sources.slices import with_fixed_fields, zipped_fields
 
 
 def playlist_identities(entries: DataFrame) -> DataFrame:
@@ -21,7 +24,25 @@ def playlist_identities(entries: DataFrame) -> DataFrame:
     entries (repeated entries add again; a null array adds 0).
     """
     return entries.groupBy("slice_id", "pid").agg(
-        F.sum(F.coalesce(F.size("tracks"), F.lit(0)).cast("long")).alias("track_entries")
+        F.sum(F.coalesce(F.array_size(F.col("tracks")["track_uri"]), F.lit(0)).cast("long")).alias("track_entries")
+    )
+
+
+def with_occurrences(playlists: DataFrame) -> DataFrame:
+    """The playlists (from :func:`playlist_identities` or with ids) that have occurrences in the fact table."""
+    return playlists.where(F.col("pid").isNotNull() & (F.col("track_entries") > 0))
+
+
+def occurrences(entries: DataFrame, columns: Sequence[str], namespace: str = NAMESPACE) -> DataFrame:
+    """The given columns of the fact table, straight from a scan that reads no other track field.
+
+    Serves every count that needs no playlist id; nothing is numbered, joined
+    or written.
+    """
+    found = entries.where(F.col("pid").isNotNull()).select(F.explode(zipped_fields(columns)).alias("t"))
+    kinds = {"track_uri": "track", "album_uri": "album", "artist_uri": "artist"}
+    return found.select(
+        *((strip_prefix(F.col("t")[c], kinds[c], namespace) if c in kinds else F.col("t")[c]).alias(c) for c in columns)
     )
 
 
@@ -81,7 +102,7 @@ def flatten_tracks(entries: DataFrame, with_hashes: bool = True, namespace: str
     ``(slice_id, pid)`` become one playlist.
     """
     ids = assign_playlist_ids(entries).select("slice_id", "pid", "playlist_id")
-    joined = entries.where(F.col("pid").isNotNull()).join(ids, ["slice_id", "pid"])
+    joined = with_fixed_fields(entries).where(F.col("pid").isNotNull()).join(ids, ["slice_id", "pid"])
     flat = explode_tracks(joined, namespace)
     return add_hash_ids(flat) if with_hashes else flat
 

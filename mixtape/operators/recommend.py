@@ -223,7 +223,12 @@ def recommend_popular_batch(
         ranked = with_row_index(track_counts_df, track_count_order(), "_idx").select(
             (F.col("_idx") + 1).alias("pop_rank"), *cols
         )
-        n_seeds = seeds.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
+        # A seed takes one place for every spelling it is counted under.
+        n_seeds = (
+            seeds.join(track_counts_df.select(F.col("track_uri").alias("seed_uri")), "seed_uri")
+            .groupBy("request_id")
+            .agg(F.count(F.lit(1)).alias("_n"))
+        )
         wanted = (
             checked.join(n_seeds, "request_id", "left")
             .select(
@@ -246,12 +251,11 @@ def recommend_popular_batch(
 
 
 def recommend_popular(seeds: DataFrame, track_counts_df: DataFrame, limit: int = 20, fill: bool = False) -> DataFrame:
-    """One popularity request; ``seeds`` is ``(seed_uri)`` or ``(request_id, seed_uri)``."""
+    """One popularity request; every row of ``seeds`` names one of its seeds in ``seed_uri``."""
     if limit < 1:
         raise ValueError("limit must be at least 1")
     spark = track_counts_df.sparkSession
-    if "request_id" not in seeds.columns:
-        seeds = seeds.select(F.lit(0).cast("long").alias("request_id"), "seed_uri")
+    seeds = seeds.select(F.lit(0).cast("long").alias("request_id"), "seed_uri").distinct()
     limits = spark.createDataFrame([(0, limit)], "request_id long, limit int")
     return recommend_popular_batch(seeds, limits, track_counts_df, fill, max_limit=limit).drop("request_id")
 

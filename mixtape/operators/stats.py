@@ -113,7 +113,11 @@ def dataset_summary(
 
 
 def catalog_totals(entries: DataFrame, tracks: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Exact size and distinct-value totals of the collection, in one row."""
+    """Exact size and distinct-value totals of the collection, in one row.
+
+    ``tracks`` needs the URI columns and ``artist_name`` of every occurrence,
+    ``sizes`` one ``track_count`` for every playlist with occurrences.
+    """
     spark = tracks.sparkSession
     entry_agg = entries.agg(
         F.count(F.lit(1)).alias("entries"), F.count_distinct("slice_id").alias("slice_files")
@@ -125,7 +129,7 @@ def catalog_totals(entries: DataFrame, tracks: DataFrame, sizes: DataFrame) -> D
         F.count_distinct("artist_uri").alias("artist_uris"),
         F.count_distinct("artist_name").alias("artist_names"),
     )
-    playlists = tracks.select("playlist_id").distinct().select(F.count(F.lit(1))).scalar()
+    playlists = sizes.select(F.count(F.lit(1))).scalar()
     return _one_row(spark).select(
         entry_agg.select("entries").scalar().alias("entries"),
         entry_agg.select("slice_files").scalar().alias("slice_files"),

@@ -11,10 +11,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mixtape.operators import dictionaries, ingest, interactions, stats
 from mixtape.session import ensure_checkpoint_dir
 
+
 def written(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -48,30 +50,57 @@ class PlaylistAssets:
     def tracks(self) -> DataFrame:
         """The fact table, written once to the shared checkpoint folder when built here.
 
-        Every other table reads it, so the nested input is parsed and
-        exploded once per bundle rather than once per derived table.
+        Only tables that join tracks with playlist ids read it; counts and
+        totals come from :meth:`occurrences` and :attr:`playlists`.
         """
         return self._stored("tracks", lambda: written(ingest.flatten_tracks(self.entries)))
 
+    def occurrences(self, *columns: str) -> DataFrame:
+        """The given columns of the fact table, without building it."""
+        tracks = self._given.get("tracks")
+        return tracks.select(*columns) if tracks is not None else ingest.occurrences(self.entries, columns)
+
+    @cached_property
+    def playlists(self) -> DataFrame:
+        """Playlists with occurrences: ``slice_id, pid, playlist_id, track_entries``."""
+        return ingest.with_occurrences(ingest.assign_playlist_ids(self.entries))
+
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """``track_count`` of every playlist with occurrences, without its id."""
+        if self.entries is None or "playlist_sizes" in self._given:
+            return self.playlist_sizes.select("track_count")
+        return ingest.with_occurrences(ingest.playlist_identities(self.entries)).select(F.col("track_entries").alias("track_count"))
+
     @cached_property
     def track_dictionary(self) -> DataFrame:
         return self._stored("track_dictionary", lambda: dictionaries.track_dictionary(self.tracks))
 
     @cached_property
     def playlist_dictionary(self) -> DataFrame:
-        return self._stored("playlist_dictionary", lambda: dictionaries.playlist_dictionary(self.tracks))
+        return self._stored("playlist_dictionary", self._build_playlist_dictionary)
 
     @cached_property
     def track_counts(self) -> DataFrame:
-        return self._stored("track_counts", lambda: stats.track_counts(self.tracks))
+        return self._stored("track_counts", lambda: stats.track_counts(self.occurrences("track_uri", "track_name", "artist_name")))
 
     @cached_property
     def artist_counts(self) -> DataFrame:
-        return self._stored("artist_counts", lambda: stats.artist_counts(self.tracks))
+        return self._stored("artist_counts", lambda: stats.artist_counts(self.occurrences("artist_name")))
 
     @cached_property
     def playlist_sizes(self) -> DataFrame:
-        return self._stored("playlist_sizes", lambda: stats.playlist_sizes(self.tracks))
+        return self._stored("playlist_sizes", self._build_playlist_sizes)
+
+    def _build_playlist_dictionary(self) -> DataFrame:
+        if "tracks" in self._given:
+            return dictionaries.playlist_dictionary(self.tracks)
+        return self.playlists.select("slice_id", "pid", "playlist_id")
+
+    def _build_playlist_sizes(self) -> DataFrame:
+        if "tracks" in self._given:
+            return stats.playlist_sizes(self.tracks)
+        return self.playlists.select("playlist_id", F.col("track_entries").alias("track_count"))
 
     @cached_property
     def edges(self) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixtape.operators import ingest, stats
-from mixtape.plans.assets import PlaylistAssets
+from mixtape.plans.assets import PlaylistAssets, written
 from mixtape.sources import catalog
-from mixtape.sources.slices import limit_slices, parse_slice_documents
+from mixtape.sources.slices import is_json, limit_slices, parse_slice_documents, with_fixed_fields
 
 
 def run_etl(
@@ -42,13 +42,7 @@ def run_etl(
     stored = stored_assets(spark, output)
     summary = stats.dataset_summary(stored.track_counts, stored.artist_counts, stored.playlist_sizes, top_n=10)
     catalog.write_asset(summary.coalesce(1), output, "stats")
-    catalog.write_asset(stored.edges, output, "interactions")
-    shape = stats.interaction_shape(
-        catalog.read_asset(spark, output, "playlist_mappings"),
-        stored.track_dictionary,
-        catalog.read_asset(spark, output, "interactions"),
-    )
-    shape.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{catalog.SHAPE_PATH}")
+    write_interactions(stored.edges, stored.playlist_dictionary, stored.track_dictionary, output)
 
     if publish_to:
         catalog.publish_outputs(spark, output, publish_to).collect()
@@ -71,6 +65,14 @@ def stored_assets(spark: SparkSession, output: str) -> PlaylistAssets:
     return PlaylistAssets(**tables)
 
 
+def write_interactions(edges: DataFrame, playlist_dict: DataFrame, track_dict: DataFrame, output: str) -> None:
+    """Store the edges and, beside them, the one-row matrix shape; earlier ones are replaced."""
+    catalog.write_asset(edges, output, "interactions")
+    written_edges = catalog.read_asset(edges.sparkSession, output, "interactions")
+    shape = stats.interaction_shape(playlist_dict, track_dict, written_edges)
+    shape.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{catalog.SHAPE_PATH}")
+
+
 def read_interactions(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
     """The stored edges and the one-row matrix shape."""
     edges = catalog.read_asset(spark, output, "interactions")
@@ -93,8 +95,8 @@ def merge_new_slices(
     table over the kept entries, ids dense over the merged set, no hash ids.
     Merging the same documents again gives the same table.
     """
-    doc_entries, _ = parse_slice_documents(documents)
-    readable = documents.where(F.try_parse_json("body").isNotNull()).select(
+    doc_entries = written(parse_slice_documents(documents)[0])
+    readable = documents.where(is_json(F.col("body"))).select(
         F.col("doc_file").alias("slice_id"), "landed_at", F.lit(1).alias("source")
     )
     landed = headers.select(F.col("slice_file").alias("slice_id"), "landed_at")
@@ -107,7 +109,7 @@ def merge_new_slices(
     winner = deliveries.groupBy("slice_id").agg(F.max(F.struct("landed_at", "source")).alias("w")).select(
         "slice_id", F.col("w.source").alias("source")
     )
-    kept_table = table_entries.join(winner.where(F.col("source") == 0), "slice_id", "left_semi")
+    kept_table = with_fixed_fields(table_entries).join(winner.where(F.col("source") == 0), "slice_id", "left_semi")
     kept_docs = doc_entries.join(winner.where(F.col("source") == 1), "slice_id", "left_semi")
     return ingest.flatten_tracks(kept_table.unionByName(kept_docs), with_hashes=False)
 
@@ -120,4 +122,4 @@ def ingest_documents(documents: DataFrame, quarantine_to: str | None = None, mod
     entries, quarantine = parse_slice_documents(documents, mode=mode)
     if quarantine_to:
         quarantine.write.mode("overwrite").parquet(quarantine_to)
-    return ingest.flatten_tracks(entries, with_hashes=False)
+    return ingest.flatten_tracks(written(entries), with_hashes=False)

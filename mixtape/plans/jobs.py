@@ -34,9 +34,15 @@ def validated_calls_of(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest and ids
 
 
-def ingest_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracks fact table with hash ids, from every slice."""
-    return assets_of(spark, data_dir).tracks
+def ingest_slices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the tracks fact table with hash ids, from every slice, and return what was written.
+
+    ``output`` defaults to a fresh folder under the shared checkpoint root; a
+    rerun into the same folder replaces the table.
+    """
+    out = output or scratch_location(spark, "tracks")
+    catalog.write_asset(ingest.flatten_tracks(read_entries(spark, data_dir)), out, "tracks")
+    return catalog.read_asset(spark, out, "tracks")
 
 
 def limit_slices(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -51,16 +57,14 @@ def assign_playlist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ``(kind, uri, hash_id)`` of the stripped URIs on the fact table."""
-    t = assets_of(spark, data_dir).tracks
-    parts = [
-        t.select(F.lit(kind).alias("kind"), F.col(uri).alias("uri"), F.col(h).alias("hash_id"))
-        for kind, uri, h in (
-            ("track", "track_uri", "track_id_int"),
-            ("album", "album_uri", "album_id_int"),
-            ("artist", "artist_uri", "artist_id_int"),
+    uris = ingest.add_hash_ids(assets_of(spark, data_dir).occurrences("track_uri", "album_uri", "artist_uri"))
+    kinds = F.array(
+        *(
+            F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_uri").alias("uri"), F.col(f"{kind}_id_int").alias("hash_id"))
+            for kind in ("track", "album", "artist")
         )
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+    )
+    return uris.select(F.inline(kinds)).distinct()
 
 
 def track_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +90,12 @@ def playlist_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets_of(spark, data_dir).playlist_sizes
 
 
-def interaction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assets_of(spark, data_dir).edges
+def interaction_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the edges together with the matrix shape and return the stored edges."""
+    a = assets_of(spark, data_dir)
+    out = output or scratch_location(spark, "interactions")
+    etl.write_interactions(a.edges, a.playlist_dictionary, a.track_dictionary, out)
+    return etl.read_interactions(spark, out)[0]
 
 
 def interaction_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,20 +105,20 @@ def interaction_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     a = assets_of(spark, data_dir)
-    return stats.summary_totals(a.track_counts, a.artist_counts, a.playlist_sizes)
+    return stats.summary_totals(a.track_counts, a.artist_counts, a.sizes)
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary document, also written as one JSON document under the scratch root."""
     a = assets_of(spark, data_dir)
-    summary = stats.dataset_summary(a.track_counts, a.artist_counts, a.playlist_sizes, top_n=10)
+    summary = stats.dataset_summary(a.track_counts, a.artist_counts, a.sizes, top_n=10)
     catalog.write_summary_json(summary, scratch_location(spark, "summary") + "/stats.json")
     return summary
 
 
 def catalog_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     a = assets_of(spark, data_dir)
-    return stats.catalog_totals(a.entries, a.tracks, a.playlist_sizes)
+    return stats.catalog_totals(a.entries, a.occurrences("track_uri", "album_uri", "artist_uri", "artist_name"), a.sizes)
 
 
 # ---------------------------------------------------------------- lookups
@@ -278,7 +286,7 @@ def uri_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.artist_namesakes(assets_of(spark, data_dir).tracks)
+    return quality.artist_namesakes(assets_of(spark, data_dir).occurrences("artist_name", "artist_uri"))
 
 
 # ---------------------------------------------------------------- documents, merge and the batch run
@@ -290,12 +298,16 @@ def ingest_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.ingest_documents(docs, quarantine_to=scratch_location(spark, "document-quarantine"))
 
 
-def merge_new_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return etl.merge_new_slices(
+def merge_new_slices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the tracks table over the latest delivery of every slice file and return what was written."""
+    merged = etl.merge_new_slices(
         read_entries(spark, data_dir),
         read_table(spark, data_dir, "slice_headers"),
         read_table(spark, data_dir, "slice_documents"),
     )
+    out = output or scratch_location(spark, "merged")
+    catalog.write_asset(merged, out, "tracks")
+    return catalog.read_asset(spark, out, "tracks")
 
 
 def full_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,15 +376,15 @@ def playlist_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     a = assets_of(spark, data_dir)
-    return sketches.approx_distinct_totals(a.entries, a.tracks)
+    return sketches.approx_distinct_totals(a.entries, a.occurrences("track_uri", "album_uri", "artist_name"))
 
 
 def approx_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_top_tracks(assets_of(spark, data_dir).tracks)
+    return sketches.approx_top_tracks(assets_of(spark, data_dir).occurrences("track_uri"))
 
 
 def approx_playlist_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_size_quantiles(assets_of(spark, data_dir).playlist_sizes)
+    return sketches.approx_size_quantiles(assets_of(spark, data_dir).sizes)
 
 
 # ---------------------------------------------------------------- latent factors

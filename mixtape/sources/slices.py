@@ -61,19 +61,33 @@ def explode_playlists(slices: DataFrame) -> DataFrame:
 
 
 def entries_from_table(playlists: DataFrame, slice_col: str = "slice_file") -> DataFrame:
-    """Entries from a landed table with one row per playlist entry.
+    """Entries from a landed table with one row per playlist entry; ``tracks`` keeps its own fields."""
+    return playlists.select(F.col(slice_col).alias("slice_id"), F.col("pid").cast("int").alias("pid"), "tracks")
 
-    Only the slice name, pid and the six fixed track fields are read, so the
-    Parquet scan prunes every other column, nested ones included.
+
+def with_fixed_fields(entries: DataFrame) -> DataFrame:
+    """Entries whose tracks hold the six fixed fields only."""
+    return entries.select("slice_id", "pid", zipped_fields(TRACK_FIELDS).cast(T.ArrayType(TRACK_STRUCT)).alias("tracks"))
+
+
+def zipped_fields(names: Sequence[str]) -> Column:
+    """The given fields of ``tracks`` as an array of structs; a null array stays null.
+
+    Each field is taken on its own, which lets the Parquet reader skip all
+    other nested fields.
     """
-    # Field-by-field extraction lets the Parquet reader skip unused nested
-    # fields; zipping rebuilds the elements (a null array stays null).
-    fields = [F.col("tracks")[name].alias(name) for name in TRACK_FIELDS]
-    return playlists.select(
-        F.col(slice_col).alias("slice_id"),
-        F.col("pid").cast("int").alias("pid"),
-        F.arrays_zip(*fields).cast(T.ArrayType(TRACK_STRUCT)).alias("tracks"),
-    )
+    return F.arrays_zip(*(F.col("tracks")[name].alias(name) for name in names))
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is one valid JSON value, of any size; false for null.
+
+    Placed in an array of its own, a valid value gives exactly one element;
+    truncated texts give null, and texts that go on after the value do not
+    give one.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
 
 
 def list_slice_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
@@ -103,7 +117,7 @@ def limit_slices(entries: DataFrame, n: int | None) -> DataFrame:
     """Keep the entries of the first ``n`` slices by name (all when n is None or 0)."""
     if not n:
         return entries
-    return entries.join(F.broadcast(first_slice_names(entries, n)), "slice_id", "left_semi")
+    return entries.join(first_slice_names(entries, n), "slice_id", "left_semi")
 
 
 # Document-level schema used when slices are held as JSON text.
@@ -118,22 +132,19 @@ def parse_slice_documents(
 ) -> tuple[DataFrame, DataFrame]:
     """Parse slice documents held as text; return ``(entries, quarantine)``.
 
-    A body that is not valid JSON yields no entries and goes to the quarantine
+    A body that is not valid JSON, or goes on after its value, yields no entries and goes to the quarantine
     (all input columns except the body). A missing, null or empty
     ``playlists`` field yields no entries but is not quarantined. With
     ``mode="FAILFAST"`` the first unparseable document raises an error when
     the result is computed.
     """
-    parsed = documents.withColumn(
-        "_doc", F.from_json(F.col(body_col), SLICE_SCHEMA, {"mode": mode})
-    )
-    # from_json turns a malformed body into a struct of nulls, which cannot be
-    # told apart from a document without playlists, so validity is checked
-    # by parsing the text as a variant as well.
-    bad = F.try_parse_json(F.col(body_col)).isNull()
-    quarantine = parsed.where(bad).drop("_doc", body_col)
-    good = parsed.where(~bad).select(F.col(name_col).alias("slice_id"), F.col("_doc.playlists").alias("playlists"))
-    return explode_playlists(good), quarantine
+    valid = is_json(F.col(body_col))
+    if mode == "FAILFAST":
+        failed = F.raise_error(F.concat(F.lit("not valid JSON: "), F.coalesce(F.col(name_col), F.lit("?"))))
+        valid = F.when(valid, F.lit(True)).otherwise(failed.cast("boolean"))
+    parsed = F.from_json(F.col(body_col), SLICE_SCHEMA)
+    good = documents.where(valid).select(F.col(name_col).alias("slice_id"), parsed["playlists"].alias("playlists"))
+    return explode_playlists(good), documents.where(~valid).drop(body_col)
 
 
 __all__ = [
@@ -141,8 +152,11 @@ __all__ = [
     "entries_from_table",
     "explode_playlists",
     "first_slice_names",
+    "is_json",
     "limit_slices",
     "list_slice_files",
     "parse_slice_documents",
     "read_slice_files",
+    "with_fixed_fields",
+    "zipped_fields",
 ]
