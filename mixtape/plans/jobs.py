@@ -398,7 +398,7 @@ def als_track_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_recommend_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer valid logged co-occurrence calls by learned factors (candidates from shared playlists)."""
+    """Answer valid logged co-occurrence calls by learned factors, out of all tracks."""
     from mixtape.operators import factors
 
     a = assets_of(spark, data_dir)
@@ -406,5 +406,5 @@ def als_recommend_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     seeds = recommend.seeds_from_lists(calls)
     limits = calls.select(F.col("call_id").alias("request_id"), F.col("result_limit").alias("limit"))
     model = factors.train_als(a.edges)
-    out = factors.recommend_by_factors(seeds, limits, a.edges, a.track_dictionary, model)
+    out = factors.recommend_by_factors(seeds, limits, a.track_dictionary, model)
     return out.withColumnRenamed("request_id", "call_id")
