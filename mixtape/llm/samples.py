@@ -27,9 +27,10 @@ def labelled_texts(
     """Texts and labels to fit a classifier on, collected to the driver.
 
     At most ``per_label`` rows of each label and ``max_rows`` in all are taken,
-    spread by a hash of the id, and of these the non-empty texts of up to
-    ``max_chars`` characters. The sample is the same on every run. Rows without
-    a label or an id are left out.
+    spread by a hash of the id, and of these the non-empty texts. A text of more
+    than ``max_chars`` characters gives a piece of that length, from a place that
+    the hash picks. The sample is the same on every run. Rows without a label or
+    an id are left out.
     """
     key = F.xxhash64(F.col("id"))
     by_label = Window.partitionBy("label", F.pmod(key, F.lit(_PARTS))).orderBy(key, "id")
@@ -43,10 +44,11 @@ def labelled_texts(
         .drop("rank")
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    start = F.pmod(key, F.greatest(F.length("text") - max_chars, F.lit(0)) + 1) + 1
     rows = (
-        texts.where(F.length("text").between(1, max_chars))
+        texts.where(F.length("text") > 0)
         .join(F.broadcast(ids), "id")
-        .select("id", "text", "label")
+        .select("id", F.col("text").substr(start.cast("int"), F.lit(max_chars)).alias("text"), "label")
         .collect()
     )
     rows.sort(key=lambda row: (row.id, row.text, row.label))
