@@ -8,7 +8,8 @@ ranks are taken until the size is reached.
 
 The cut in that ranking is found by summing sizes over 1,024 intervals of the
 rank and then over 1,024 parts of the interval that holds the cut, so no task
-ever sorts or holds a source.
+ever sorts or holds a source. A document on the cut that is too long for the
+rest is skipped, and the ranking goes on with the documents that fit.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from mixtape.llm.columns import held_columns
 from mixtape.session import ensure_checkpoint_dir
 
 _PARTS = 1024
+_STEPS = "array<struct<after: bigint, cut: bigint, most: double>>"
 MOST_BROADCAST_SOURCES = 100_000
 
 
@@ -56,12 +58,20 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
 
 
 def _cut(ranked: DataFrame, part: Column, wanted: str) -> DataFrame:
-    """Per source, the part of the ranking in which the running size passes ``wanted``, and the size before it."""
+    """Per source, the part of the ranking in which the running size passes ``wanted`` (null if none), and the size before it."""
     sums = ranked.groupBy("_source", part.alias("_part")).agg(F.sum("_size").alias("_sum"), F.first(wanted).alias("_wanted"))
     running = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
-    passed = sums.withColumn("_until", F.sum("_sum").over(running)).where(F.col("_until") > F.col("_wanted"))
-    return passed.groupBy("_source").agg(
-        F.min("_part").alias("_part"), F.min_by(F.col("_until") - F.col("_sum"), "_part").alias("_before")
+    passed = F.sum("_sum").over(running) > F.col("_wanted")
+    return sums.withColumn("_passed", passed).groupBy("_source").agg(
+        F.min(F.when(F.col("_passed"), F.col("_part"))).alias("_part"),
+        F.sum(F.when(F.col("_passed"), 0).otherwise(F.col("_sum"))).alias("_before"),
+    )
+
+
+def _within(steps: str) -> Column:
+    """True for documents that one of the steps down the ranking takes."""
+    return F.exists(
+        steps, lambda s: (F.col("_place") > s["after"]) & (F.col("_place") < s["cut"]) & (F.col("_size") <= s["most"])
     )
 
 
@@ -87,7 +97,8 @@ def mix_sources(
 
     ``copies`` (0 to ``most``) says how often the mix takes the document. The
     words taken from a source differ from its target by a small part of one
-    document, or by a millionth of the source if that is more. Draws depend on
+    document, or by a millionth of the source if that is more; the gap is larger
+    only where every document short enough for it is already taken. Draws depend on
     the id and the seed alone, so reruns agree; rows repeated with their id are
     taken or left together. Null sources form one source, rows of size 0 weigh
     nothing, an empty table gives no rows, and input columns with one of the
@@ -107,29 +118,62 @@ def mix_sources(
     plan = source_targets(sizes, weights, most).withColumn("_whole", F.floor(rate + 1e-12).cast("int"))
     plan = plan.withColumn("_share", F.greatest(F.lit(0.0), rate - F.col("_whole"))).withColumn(
         "_wanted", F.col("target") - F.col("_whole") * F.col("source_size")
-    ).checkpoint()
-    ranked = _ranked(sizes, small(plan), "_id", seed).where("_place < %d" % (_PARTS * _PARTS))
-    coarse = _cut(ranked, F.floor(F.col("_place") / _PARTS), "_wanted").select(
-        "_source", F.col("_part").alias("_coarse"), F.col("_before").alias("_early")
-    ).checkpoint()
-    inside = ranked.join(small(coarse), "_source").where(F.floor(F.col("_place") / _PARTS) == F.col("_coarse"))
-    fine = _cut(inside.withColumn("_rest", F.col("_wanted") - F.col("_early")), F.col("_place"), "_rest")
-    cuts = plan.join(coarse, "_source", "left").join(fine, "_source", "left").select(
-        *plan.columns,
-        F.coalesce("_part", F.lit(_PARTS * _PARTS)).alias("_cut"),
-        (F.col("_wanted") - F.col("_early") - F.col("_before")).alias("_gap"),
-    ).checkpoint()
-
-    ranked = _ranked(sizes, small(cuts), "_id", seed)
-    miss = F.abs(F.col("_gap") - F.col("_size"))
-    last = (
-        ranked.where((F.col("_place") >= F.col("_cut")) & (miss < F.col("_gap")))
-        .groupBy("_source")
-        .agg(F.min_by("_draw", F.struct(miss, "_draw")).alias("_last"))
     )
-    settled = cuts.join(last, "_source", "left").checkpoint()
-    taken = (F.col("_place") < F.col("_cut")) | F.coalesce(F.col("_draw") == F.col("_last"), F.lit(False))
+    end = _PARTS * _PARTS
+    state = plan.withColumns(
+        {
+            "_open": F.col("_share") > 0,
+            "_after": F.lit(-1).cast("long"),
+            "_gap": F.col("_wanted"),
+            "_steps": F.array().cast(_STEPS),
+            "_best_steps": F.array().cast(_STEPS),
+            "_best_last": F.lit(None).cast("long"),
+            "_best_miss": F.col("_wanted"),
+        }
+    ).checkpoint()
+    while not (going := state.where("_open")).isEmpty():
+        ranked = _ranked(sizes, small(going), "_id", seed).where(
+            (F.col("_place") > F.col("_after")) & (F.col("_place") < end) & (F.col("_size") <= F.col("_gap"))
+        )
+        coarse = _cut(ranked, F.floor(F.col("_place") / _PARTS), "_gap").select(
+            "_source", F.col("_part").alias("_coarse"), F.col("_before").alias("_early")
+        ).checkpoint()
+        inside = ranked.join(small(coarse), "_source").where(F.floor(F.col("_place") / _PARTS) == F.col("_coarse"))
+        fine = _cut(inside.withColumn("_rest", F.col("_gap") - F.col("_early")), F.col("_place"), "_rest")
+        cut = F.coalesce("_part", F.lit(end).cast("long"))
+        step = F.struct(F.col("_after").alias("after"), cut.alias("cut"), F.col("_gap").alias("most"))
+        cuts = going.join(coarse, "_source", "left").join(fine, "_source", "left").withColumns(
+            {
+                "_after": cut,
+                "_gap": F.col("_gap") - F.coalesce("_early", F.lit(0)) - F.coalesce("_before", F.lit(0)),
+                "_steps": F.concat("_steps", F.array(step)),
+            }
+        ).select(*state.columns).checkpoint()
+
+        # One more document may end nearer to the target, also beyond it.
+        miss = F.abs(F.col("_gap") - F.col("_size"))
+        last = (
+            _ranked(sizes, small(cuts), "_id", seed)
+            .where(~_within("_steps") & (miss < F.col("_gap")))
+            .groupBy("_source")
+            .agg(F.min(F.struct(miss.alias("miss"), F.col("_draw").alias("draw"))).alias("_last"))
+        )
+        now = F.coalesce("_last.miss", "_gap")
+        nearer = now < F.col("_best_miss")
+        least = F.least(now, F.col("_best_miss"))
+        # Sizes are whole numbers: nothing comes nearer than a half, and nothing fits a gap below 1.
+        settled = cuts.join(last, "_source", "left").withColumns(
+            {
+                "_open": (F.col("_after") < end) & (F.col("_gap") >= 1) & (least > 0.5),
+                "_best_steps": F.when(nearer, F.col("_steps")).otherwise(F.col("_best_steps")),
+                "_best_last": F.when(nearer, F.col("_last.draw")).otherwise(F.col("_best_last")),
+                "_best_miss": least,
+            }
+        )
+        state = state.where(~F.col("_open")).unionByName(settled.select(*state.columns)).checkpoint()
+
+    taken = _within("_best_steps") | F.coalesce(F.col("_draw") == F.col("_best_last"), F.lit(False))
     results = ("size", "source_size", "target", "copies")
-    return _ranked(sized, small(settled), "_id", seed).withColumns(
+    return _ranked(sized, small(state), "_id", seed).withColumns(
         {"size": F.col("_size"), "copies": F.col("_whole") + taken.cast("int")}
     ).select(*held_columns(docs, results), *results)

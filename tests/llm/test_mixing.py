@@ -49,6 +49,15 @@ def test_sources_meet_their_targets(spark):
     assert sorted(map(str, mixed(docs))) == sorted(map(str, found))
 
 
+def test_a_long_document_on_the_cut_leaves_no_gap(spark):
+    random.seed(2)
+    rows = [(i, "w " * (500 if i % 200 == 0 else random.randrange(1, 20)), f"s{i // 200:02}") for i in range(6000)]
+    taken: dict = {}
+    for row in mix_sources(documents(spark, rows), word_count(), weights=(1, 3)).collect():
+        taken[row.source] = taken.get(row.source, -row.target) + row.size * row.copies
+    assert max(map(abs, taken.values())) <= 20
+
+
 def test_certain_copies_come_before_the_draw(spark):
     rows = [(i, "one two three", "b") for i in range(50)] + [(100 + i, "one two three four five six", "a") for i in range(50)]
     copies = {"a": set(), "b": set()}
