@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixtape.llm.columns import with_results
 from mixtape.llm.textcodes import cuts
 
 HELD_WORDS = 200_000
@@ -233,6 +234,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
     return docs.withColumn("token_ids", encoded(F.coalesce(F.col(text_col), F.lit(""))))
 
 
+def _spelled(ids: np.ndarray, tokens: list[str]) -> str:
+    return " ".join([tokens[i] for i in ids.tolist()])
+
+
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
     """Add ``decoded``: the tokens of ``ids_col`` joined by spaces; empty for null or empty arrays."""
     tokens = vocabulary.tokens
@@ -240,6 +245,21 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([" ".join([tokens[i] for i in ids.tolist()]) for ids in batch], dtype=object)
+            yield pd.Series([_spelled(ids, tokens) for ids in batch], dtype=object)
 
     return docs.withColumn("decoded", decoded(F.coalesce(F.col(ids_col), F.array().cast("array<int>"))))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` as :func:`encode` and :func:`decode` do, from one Python worker a task."""
+
+    @F.pandas_udf("ids array<int>, text string")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _Encoder(vocabulary)
+        for batch in batches:
+            texts = batch.tolist()
+            for first, last in cuts(texts, PIECE_CHARS):
+                ids = encoder.encode(texts[first:last])
+                yield pd.DataFrame({"ids": ids, "text": [_spelled(own, vocabulary.tokens) for own in ids]}, dtype=object)
+
+    return with_results(docs, coded(F.coalesce(F.col(text_col), F.lit(""))), {"token_ids": "ids", "decoded": "text"})

@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixtape.llm.bpe import decode, encode, read_vocabulary
+from mixtape.llm.bpe import encode_and_decode, read_vocabulary
+from mixtape.llm.byte_bpe import encode_and_decode_bytes, read_ranks
 from mixtape.llm.language import fit_languages, identify_languages
+from mixtape.llm.merkle import folded, merkle_manifest, row_digest
 from mixtape.llm.mixing import mix_sources, word_count
 from mixtape.llm.near_vectors import near_vector_groups
 from mixtape.llm.pivot_search import top_products
 from mixtape.llm.quality import fit_quality, score_quality
+from mixtape.llm.ranked_search import rank_documents
 from mixtape.llm.samples import held_in, labelled_texts
 from mixtape.llm.secret_scan import BASE_KINDS, find_secrets
 from mixtape.llm.simhash import simhash_groups
@@ -120,11 +123,56 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     variable TOKENIZER_DIR.
     """
     vocabulary = read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    docs = encode(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    coded = encode_and_decode(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode(docs, vocabulary).select(
+    return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ten documents answer each benchmark item best? Such documents may give its answer away in training."""
+    found = rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), query_id_col="item_id")
+    return found.select(F.col("query_id").alias("item_id"), F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection's manifest, and whether each document would still pass if some texts were altered.
+
+    A third of the documents, picked by a checksum of their id, are tried with
+    capital letters made small: their proofs must fail if anything changed.
+    """
+    docs = read(spark, data_dir, "documents")
+    fields = ("doc_id", "source", "lang", "n_chars")
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tried = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, row_digest(*fields, small))
+    digests = docs.select("doc_id", "lang", row_digest(*fields, "text").alias("digest"), tried.alias("tried"))
+    manifest = merkle_manifest(digests, F.col("digest"), "lang", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return manifest.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        folded(F.coalesce("tried", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def byte_encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and checksums of every document's byte-level tokens and of their decoded bytes.
+
+    ``tokenizer_dir`` holds byte_bpe_50k.tiktoken and defaults to the
+    environment variable TOKENIZER_DIR.
+    """
+    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = encode_and_decode_bytes(read(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

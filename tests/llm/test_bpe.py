@@ -6,7 +6,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from mixtape.llm.bpe import decode, encode, read_vocabulary
+from mixtape.llm.bpe import decode, encode, encode_and_decode, read_vocabulary
 from tests.llm.support import documents, odd_texts
 
 TRICKY = [
@@ -43,6 +43,13 @@ def test_equals_the_library(spark, path):
     assert len(found) == len(texts)
 
 
+def test_one_step_equals_two(spark, path):
+    vocabulary = read_vocabulary(path)
+    docs = documents(spark, [(i, text, "a") for i, text in enumerate([*odd_texts(), *TRICKY])])
+    two = decode(encode(docs, vocabulary), vocabulary)
+    assert sorted(encode_and_decode(docs, vocabulary).collect()) == sorted(two.collect())
+
+
 def test_empty_table(spark, path):
     vocabulary = read_vocabulary(path)
     assert decode(encode(documents(spark, []), vocabulary), vocabulary).count() == 0
