@@ -60,6 +60,15 @@ def _tokens(block: Block, tables: CharTables) -> tuple[np.ndarray, np.ndarray, n
     return forms, starts, stops
 
 
+def _forms(texts: list[str], tables: CharTables) -> Iterator[tuple[int, np.ndarray, np.ndarray, Block]]:
+    """For each block of texts: the number of tokens before it, its tokens' forms and starts, and the block."""
+    begin = 0
+    for block in blocks(texts):
+        forms, starts, _ = _tokens(block, tables)
+        yield begin, forms, starts, block
+        begin += len(starts)
+
+
 def _places(forms: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Where each form stands in ``known`` (ascending); its length for unknown ones."""
     if not len(known):
@@ -142,36 +151,40 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 150, windows
     if not kept:
         return untrained
     marks = np.array([bool(x) for x, text in zip(labels, texts, strict=True) if text])
-    found, sizes = [], []
-    for block in blocks(kept):
-        forms, starts, _ = _tokens(block, tables)
-        found.append(forms)
+    # The forms of all tokens take much more room than the texts, so each step below works them out again, block by block.
+    words, sizes = [], []
+    for _, forms, starts, block in _forms(kept, tables):
+        words.append(forms[0].copy())
         sizes.append(np.diff(np.searchsorted(starts, np.append(block.starts, len(block.codes)))))
     size = np.concatenate(sizes)
     first = np.cumsum(size) - size
-    own = np.flatnonzero((size > 0) & _distinct_texts(np.concatenate([forms[0] for forms in found]), first, size))
-    share = float(marks[own].mean()) if len(own) else 0.0
+    own = (size > 0) & _distinct_texts(np.concatenate(words), first, size)
+    del words
+    share = float(marks[own].mean()) if own.any() else 0.0
     if not 0 < share < 1:
         return untrained
 
-    held = {True: [], False: []}
-    begins = np.cumsum([0, *(forms.shape[1] for forms in found)])
-    for i, part in zip(own, np.searchsorted(begins, first[own], "right") - 1, strict=True):
-        at = first[i] - begins[part]
-        held[bool(marks[i])].append(np.unique(found[part][:, at : at + size[i]]))
-    candidates, toxic = np.unique(np.concatenate(held[True]), return_counts=True)
+    def held(wanted: np.ndarray) -> Iterator[np.ndarray]:
+        """The distinct forms of each wanted text."""
+        for begin, forms, _, block in _forms(kept, tables):
+            for i in np.flatnonzero(wanted[block.first : block.last]) + block.first:
+                yield np.unique(forms[:, first[i] - begin : first[i] - begin + size[i]])
+
+    candidates, toxic = np.unique(np.concatenate(list(held(own & marks))), return_counts=True)
     candidates, toxic = candidates[(toxic > 1) & (candidates > 0)], toxic[(toxic > 1) & (candidates > 0)]
     clean = np.zeros(len(candidates) + 1, np.int64)
-    for forms in held.pop(False):
+    for forms in held(own & ~marks):
         clean[_places(forms, candidates)] += 1
     offending = _offending(candidates, toxic, clean[:-1], share)
     if not len(offending):
         return untrained
-    places = np.concatenate([_places(forms, offending).astype(np.int32) for forms in found], axis=1)
-    del found
+    places = np.empty((1 + len(_BEGINNINGS), size.sum()), np.int32)
+    for begin, forms, _, _ in _forms(kept, tables):
+        places[:, begin : begin + forms.shape[1]] = _places(forms, offending)
     telling = (places < len(offending)).any(axis=0)
     truth = telling & np.repeat(marks, size)
 
+    own = np.flatnonzero(own)
     begun = np.concatenate([np.arange(first[i], first[i] + size[i], _WINDOW) for i in own])
     ends = np.concatenate([np.full(-(-size[i] // _WINDOW), first[i] + size[i]) for i in own])
     length = np.minimum(begun + _WINDOW, ends) - begun
@@ -182,7 +195,8 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 150, windows
     begun, length = begun[order], length[order]
     begins = np.cumsum(length) - length
     at = np.repeat(begun - begins, length) + np.arange(length.sum())
-    return _train(untrained, offending, places[:, at], truth[at].astype(float), begins, length, rounds)
+    places, truth = places[:, at], truth[at].astype(float)
+    return _train(untrained, offending, places, truth, begins, length, rounds)
 
 
 def _train(
@@ -190,6 +204,9 @@ def _train(
 ) -> ToxicityModel:
     """Maximise the chain's conditional likelihood by adaptive gradient steps, with a small penalty on the weights."""
     n = len(forms)
+    known = places < n
+    token, form = np.nonzero(known)[1], places[known]
+    del places, known
     inner = np.ones(len(truth), bool)
     inner[starts] = False
     here = np.flatnonzero(inner)
@@ -200,13 +217,13 @@ def _train(
     for _ in range(rounds):
         model = replace(model, forms=forms, weights=value[:n].copy(), bias=float(value[n + 1]))
         model = replace(model, **dict(zip(("enter", "leave", "stay"), np.exp(value[n + 2 :]).tolist(), strict=True)))
-        factor = np.exp(value[places].sum(axis=0) + model.bias)
+        factor = np.exp(np.bincount(token, value[form], len(truth)) + model.bias)
         ahead, behind = _chain_odds(factor, starts, sizes, model)
         error = truth - ahead * behind / (1 + ahead * behind)
         before, after = ahead[here - 1], factor[here] * behind[here]
         joint = np.array([model.enter * after, model.leave * before, model.stay * before * after])
         joint /= 1 + joint.sum(axis=0)
-        slope = np.concatenate((sum(np.bincount(row, error, n + 1) for row in places), [error.sum()], moves - joint.sum(axis=1)))
+        slope = np.concatenate((np.bincount(form, error[token], n + 1), [error.sum()], moves - joint.sum(axis=1)))
         slope[:n] -= 0.01 * value[:n]
         slope[n] = 0.0
         step += slope**2
