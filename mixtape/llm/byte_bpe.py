@@ -21,6 +21,7 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,13 +35,13 @@ from mixtape.llm.textcodes import cuts
 #: The public split pattern of this family of vocabularies; nothing is merged across its matches.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 1 << 21
-HELD_RUNS = 400_000
-_CACHED = 1 << 17
+HELD_RUNS = 600_000
+_CACHED = 1 << 18
 _SHORT = 64
 _LEAF = 8
 _FAN_IN = 256
 _NEVER = 1 << 62
-_ID = np.dtype("<u4")
+_ID_BYTES = 4
 #: A space before a visible character begins a new match of the split pattern.
 _SPACE = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?:\s|\Z)")
@@ -58,40 +59,30 @@ class ByteEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {number: token for token, number in ranks.items()}
+        self.ids = {token: number.to_bytes(_ID_BYTES, "little") for token, number in ranks.items()}
         self.matches = regex.compile(SPLIT).findall
         self.runs = _Runs(self)
-        self._merge_short = lru_cache(_CACHED)(self._merge)
-        self._reduce_short = lru_cache(_CACHED)(self._reduce)
+        self.merge = lru_cache(_CACHED)(self._merge)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text's tokens, 4 bytes each."""
         first, *others = _SPACE.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
-        return self.encode_run(first) + b"".join(map(self.runs.__getitem__, others))
-
-    def encode_run(self, run: str) -> bytes:
-        """The ids of a stretch of text that begins and ends between two matches."""
-        ids: list[int] = []
-        for match in self.matches(run):
-            word = match.encode()
-            whole = self.ranks.get(word)
-            if whole is None:
-                ids.extend(map(self.ranks.__getitem__, self.reduce(word)))
-            else:
-                ids.append(whole)
-        return np.array(ids, _ID).tobytes()
+        return b"".join(map(self.encode_word, self.matches(first))) + b"".join(map(self.runs.__getitem__, others))
+
+    def encode_word(self, match: str) -> bytes:
+        """The ids of one match of the split pattern."""
+        word = match.encode()
+        return self.ids.get(word) or b"".join(map(self.ids.__getitem__, self.reduce(word)))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes of all tokens, put together in a tree."""
-        parts = list(map(self.tokens.__getitem__, np.frombuffer(ids, _ID).tolist()))
+        parts = list(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
         while len(parts) > 1:
             parts = [b"".join(parts[i : i + _FAN_IN]) for i in range(0, len(parts), _FAN_IN)]
         return parts[0] if parts else b""
 
     def reduce(self, data: bytes) -> tuple[bytes, ...]:
         """The tokens of a word, from those of its halves."""
-        return self._reduce_short(data) if len(data) <= _SHORT else self._reduce(data)
-
-    def _reduce(self, data: bytes) -> tuple[bytes, ...]:
         if len(data) <= _LEAF:
             return self.merge(data)
         # Whole powers of two on the left: runs of one character are then cut between their tokens.
@@ -102,18 +93,16 @@ class ByteEncoder:
         """The tokens of two neighbouring byte strings together."""
         before = after = 1
         while True:
-            window = self.merge(b"".join(left[-before:] + right[:after]))
+            data = b"".join(left[-before:] + right[:after])
+            window = self.merge(data) if len(data) <= _LEAF else self._merge(data)
             begins = before >= len(left) or window[0] == left[-before]
             ends = after >= len(right) or window[-1] == right[after - 1]
             if begins and ends:
                 return left[:-before] + window + right[after:]
             before, after = before if begins else 2 * before, after if ends else 2 * after
 
-    def merge(self, data: bytes) -> tuple[bytes, ...]:
-        """Merge neighbours in ascending rank, the leftmost first."""
-        return self._merge_short(data) if len(data) <= _SHORT else self._merge(data)
-
     def _merge(self, data: bytes) -> tuple[bytes, ...]:
+        """Merge neighbours in ascending rank, the leftmost first."""
         rank = self.ranks.get
         at = list(range(len(data) + 1))
         found = [rank(data[i : i + 2], _NEVER) for i in range(len(data) - 1)]
@@ -124,7 +113,7 @@ class ByteEncoder:
                 found[i - 1] = rank(data[at[i - 1] : at[i + 1]], _NEVER)
             if i < len(found):
                 found[i] = rank(data[at[i] : at[i + 2]], _NEVER)
-        return tuple(data[a:b] for a, b in zip(at, at[1:], strict=False))
+        return tuple([data[a:b] for a, b in pairwise(at)])
 
 
 class _Runs(dict[str, bytes]):
@@ -135,7 +124,12 @@ class _Runs(dict[str, bytes]):
         self.encoder = encoder
 
     def __missing__(self, run: str) -> bytes:
-        ids = self.encoder.encode_run(" " + run)
+        if run.isalpha():
+            ids = self.encoder.encode_word(" " + run)
+        else:
+            first, *others = self.encoder.matches(" " + run)
+            begin = self[first[1:]] if others and first[1:].isalpha() else self.encoder.encode_word(first)
+            ids = begin + b"".join(map(self.encoder.encode_word, others))
         if len(run) <= _SHORT:
             if len(self) >= HELD_RUNS:
                 self.clear()
