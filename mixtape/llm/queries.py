@@ -71,8 +71,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which language is each document in? Learned from three quarters of the documents that state one."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
     known = docs.where(held_in("doc_id", 4, 2) & F.col("lang").isNotNull())
-    counts = {row.lang: row["count"] for row in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000).collect()}
-    model = fit_languages(*labelled_texts(docs, known, "lang"), counts)
+    texts, langs = labelled_texts(docs, known, "lang")
+    learned = known.where(F.col("lang").isin(sorted(set(langs)))).groupBy("lang").count()
+    model = fit_languages(texts, langs, {row.lang: row["count"] for row in learned.collect()})
     found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (~held_in("doc_id", 4, 2)).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
