@@ -18,8 +18,8 @@ def folder(spark, tmp_path_factory):
     docs += [(300 + i, docs[1][1], "en", "s1") for i in range(20)]
     docs += [(400, "my password = hunter2222 today", None, None), (401, None, None, "s0"), (402, "", "en", "s0")]
     path = str(tmp_path_factory.mktemp("corpus"))
-    rows = [(*doc, len(doc[1]) if doc[1] is not None else None, "more") for doc in docs]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, size string").write.parquet(f"{path}/documents.parquet")
+    rows = [(*doc, len(doc[1]) if doc[1] is not None else None, "more", "own") for doc in docs]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, size string, toxicity string").write.parquet(f"{path}/documents.parquet")
     labels = [(i, 1, int(i in toxic)) for i in range(240)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
     return path
@@ -38,7 +38,8 @@ def test_stages(spark, folder):
     assert before == after
     mixed = stages["mixing"](spark, hidden, folder)
     assert clean.columns == single.columns == hidden.columns == mixed.columns == docs.columns
-    assert {row.doc_id for row in mixed.collect()} <= {row.doc_id for row in hidden.collect()}
+    assert set(mixed.collect()) <= set(hidden.collect())
+    assert {(row.size, row.toxicity) for row in mixed.collect()} == {("more", "own")}
 
 
 def test_whole_run(spark, folder):
