@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixtape.llm.bpe import encode, read_vocabulary
+from mixtape.llm.columns import held_columns
 from mixtape.llm.mixing import mix_sources, word_count
 from mixtape.llm.queries import PASSING_SCORE, read, toxicity_model
 from mixtape.llm.secret_scan import redact_secrets
@@ -23,8 +24,9 @@ from mixtape.session import scratch_location
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score as toxic go."""
-    tagged = tag_toxicity(docs, toxicity_model(docs, read(spark, data_dir, "labels")))
-    return tagged.where(F.col("toxicity") < PASSING_SCORE).select(*docs.columns)
+    packed = docs.select(F.struct("*").alias("row"), "text")
+    tagged = tag_toxicity(packed, toxicity_model(docs, read(spark, data_dir, "labels")))
+    return tagged.where(F.col("toxicity") < PASSING_SCORE).select(*held_columns(docs, ()))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +44,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents are repeated or left out so that the sources meet their target weights."""
-    mixed = mix_sources(docs, word_count())
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", "source")
+    mixed = mix_sources(packed, word_count("row.text")).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select(*held_columns(docs, ()))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
