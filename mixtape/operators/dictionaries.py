@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixtape.functions.indexing import dense_ids
 
 
-def track_dictionary(tracks: DataFrame) -> DataFrame:
+def track_dictionary(tracks: DataFrame, first_by: Sequence[str] = ("playlist_id", "pos")) -> DataFrame:
     """One row per distinct non-null ``track_uri`` with a contiguous ``track_id``.
 
     ``track_id`` is the zero-based rank of the URI in binary order, so ids
     never depend on file or row order. Names come from the occurrence with the
-    lowest ``(playlist_id, pos)``, remaining ties from the lowest names (nulls
-    first). The ``min`` of a struct is a partial aggregate, so a track present
+    lowest ``first_by``, remaining ties from the lowest names (nulls first).
+    ``("slice_id", "pid", "pos")`` has the same order as ``("playlist_id",
+    "pos")`` and needs no playlist ids. The ``min`` of a struct is a partial aggregate, so a track present
     in a large share of playlists is combined on the map side.
     """
     first = (
@@ -22,7 +25,7 @@ def track_dictionary(tracks: DataFrame) -> DataFrame:
         .groupBy("track_uri")
         .agg(
             F.min(
-                F.struct("playlist_id", "pos", "track_name", "artist_name", "album_name")
+                F.struct(*first_by, "track_name", "artist_name", "album_name")
             ).alias("first")
         )
         .select("track_uri", "first.track_name", "first.artist_name", "first.album_name")

@@ -46,6 +46,27 @@ def occurrences(entries: DataFrame, columns: Sequence[str], namespace: str = NAM
     )
 
 
+def placed_occurrences(entries: DataFrame, columns: Sequence[str], namespace: str = NAMESPACE) -> DataFrame:
+    """``slice_id, pid, pos`` and ``track_uri`` with the given names of every occurrence, straight from the scan."""
+    found = entries.where(F.col("pid").isNotNull()).select(
+        "slice_id", "pid", F.posexplode(zipped_fields(["track_uri", *columns])).alias("pos", "t")
+    )
+    uri = strip_prefix(F.col("t")["track_uri"], "track", namespace).alias("track_uri")
+    return found.select("slice_id", "pid", "pos", uri, *(F.col("t")[c].alias(c) for c in columns))
+
+
+def playlist_tracks(entries: DataFrame, playlists: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
+    """``playlist_id`` and ``track_uri`` of every occurrence; only the URIs are read and shuffled.
+
+    ``playlists`` gives the id of each ``(slice_id, pid)``.
+    """
+    uris = entries.where(F.col("pid").isNotNull()).select("slice_id", "pid", F.col("tracks")["track_uri"].alias("uris"))
+    placed = uris.join(playlists.select("slice_id", "pid", "playlist_id"), ["slice_id", "pid"])
+    return placed.select("playlist_id", F.explode("uris").alias("uri")).select(
+        "playlist_id", strip_prefix("uri", "track", namespace).alias("track_uri")
+    )
+
+
 def assign_playlist_ids(entries: DataFrame) -> DataFrame:
     """Dense zero-based ``playlist_id`` by ``slice_id`` (binary order), then pid, nulls first.
 

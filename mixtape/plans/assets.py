@@ -50,8 +50,8 @@ class PlaylistAssets:
     def tracks(self) -> DataFrame:
         """The fact table, written once to the shared checkpoint folder when built here.
 
-        Only tables that join tracks with playlist ids read it; counts and
-        totals come from :meth:`occurrences` and :attr:`playlists`.
+        Only pages of the table itself read it; all other tables come from
+        scans of the fields that they need.
         """
         return self._stored("tracks", lambda: written(ingest.flatten_tracks(self.entries)))
 
@@ -74,7 +74,7 @@ class PlaylistAssets:
 
     @cached_property
     def track_dictionary(self) -> DataFrame:
-        return self._stored("track_dictionary", lambda: dictionaries.track_dictionary(self.tracks))
+        return self._stored("track_dictionary", self._build_track_dictionary)
 
     @cached_property
     def playlist_dictionary(self) -> DataFrame:
@@ -92,6 +92,12 @@ class PlaylistAssets:
     def playlist_sizes(self) -> DataFrame:
         return self._stored("playlist_sizes", self._build_playlist_sizes)
 
+    def _build_track_dictionary(self) -> DataFrame:
+        if "tracks" in self._given:
+            return dictionaries.track_dictionary(self.tracks)
+        placed = ingest.placed_occurrences(self.entries, ["track_name", "artist_name", "album_name"])
+        return dictionaries.track_dictionary(placed, ("slice_id", "pid", "pos"))
+
     def _build_playlist_dictionary(self) -> DataFrame:
         if "tracks" in self._given:
             return dictionaries.playlist_dictionary(self.tracks)
@@ -104,4 +110,10 @@ class PlaylistAssets:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return self._stored("edges", lambda: interactions.interaction_edges(self.tracks, self.track_dictionary))
+        """The interaction edges, written once to the shared checkpoint folder when built here: many jobs read them repeatedly."""
+        return self._stored("edges", lambda: written(interactions.interaction_edges(self._playlist_tracks(), self.track_dictionary)))
+
+    def _playlist_tracks(self) -> DataFrame:
+        if "tracks" in self._given:
+            return self.tracks
+        return ingest.playlist_tracks(self.entries, self.playlists)

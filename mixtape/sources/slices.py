@@ -82,12 +82,15 @@ def zipped_fields(names: Sequence[str]) -> Column:
 def is_json(text: Column) -> Column:
     """Whether a text is one valid JSON value, of any size; false for null.
 
-    Placed in an array of its own, a valid value gives exactly one element;
-    truncated texts give null, and texts that go on after the value do not
-    give one.
+    Placed in an array of its own, a valid value gives exactly one element, and
+    placed in an object exactly one entry. Truncated texts give null, and texts
+    that go on after the value fail at least one of the two. Single quotes and
+    the words NaN and Infinity, which Spark reads by default, are not JSON.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", strict)
+    return F.coalesce((F.size(in_array) == 1) & (F.size(in_object) == 1), F.lit(False))
 
 
 def list_slice_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
@@ -100,6 +103,24 @@ def list_slice_files(spark: SparkSession, path: str, pattern: str = "*.json") ->
     )
 
 
+def read_first_slice_files(
+    spark: SparkSession, path: str, n: int | None, pattern: str = "*.json", mode: str = "PERMISSIVE", file_name_only: bool = False
+) -> DataFrame:
+    """Entries of the first ``n`` slice files of a folder by name; the other files are listed, but never opened.
+
+    ``None`` or 0 reads all files.
+    """
+    if not n:
+        return read_slice_files(spark, f"{path.rstrip('/')}/{pattern}", mode, file_name_only)
+    if n < 0:
+        raise ValueError("n must be positive")
+    first = list_slice_files(spark, path, pattern).orderBy("file_name", "path").limit(n)
+    paths = [row.path for row in first.collect()]
+    if not paths:
+        raise FileNotFoundError(f"no file {pattern!r} in {path}")
+    return read_slice_files(spark, paths, mode, file_name_only)
+
+
 def first_slice_names(entries: DataFrame, n: int | None) -> DataFrame:
     """The first ``n`` distinct slice names in binary order; ``None``/0 keep all.
 
@@ -156,6 +177,7 @@ __all__ = [
     "limit_slices",
     "list_slice_files",
     "parse_slice_documents",
+    "read_first_slice_files",
     "read_slice_files",
     "with_fixed_fields",
     "zipped_fields",
