@@ -159,12 +159,17 @@ def answer_known_seeds(
     best = top_k_per_group(
         scores, ["request_id"], [F.col("score").desc(), F.col("track_id")], max_limit, "_pos", "limit"
     )
+    return named_tracks(best, "request_id", track_dict, track_counts_df)
+
+
+def named_tracks(best: DataFrame, group: str, track_dict: DataFrame, track_counts_df: DataFrame) -> DataFrame:
+    """Recommendation rows from ``track_id`` and ``score`` of each group's best tracks; those never counted are dropped."""
     named = best.join(track_dict.select("track_id", "track_uri"), "track_id").join(
         main_spellings(track_counts_df), "track_uri"
     )
-    ranked = renumber(named, ["request_id"], [F.col("score").desc(), F.col("track_uri")])
+    ranked = renumber(named, [group], [F.col("score").desc(), F.col("track_uri")])
     return ranked.select(
-        "request_id",
+        group,
         "rank",
         "track_uri",
         "track_name",

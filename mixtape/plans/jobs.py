@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixtape.operators import calls as calls_ops
-from mixtape.operators import graph, ingest, lookups, quality, recommend, sketches, stats
+from mixtape.operators import evaluation, graph, ingest, lookups, quality, recommend, report, similar, sketches, stats
 from mixtape.plans import etl
 from mixtape.plans.assets import PlaylistAssets
 from mixtape.session import scratch_location
@@ -121,6 +121,11 @@ def catalog_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.catalog_totals(a.entries, a.occurrences("track_uri", "album_uri", "artist_uri", "artist_name"), a.sizes)
 
 
+def collection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and most frequent values of the collection, to verify a download against the published report."""
+    return report.collection_report(read_table(spark, data_dir, "slice_playlists"))
+
+
 # ---------------------------------------------------------------- lookups
 
 
@@ -201,6 +206,24 @@ def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommendation_report(_default_seed_frame(a), a.edges, a.track_dictionary, a.track_counts, 10)
 
 
+def playlist_similarity_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty tracks for every playlist, from the hundred playlists most similar to it."""
+    a = assets_of(spark, data_dir)
+    return similar.recommend_from_similar(a.edges, a.track_dictionary, a.track_counts)
+
+
+def title_track_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty tracks for every title, for new playlists of which only the title is known."""
+    a = assets_of(spark, data_dir)
+    names = read_table(spark, data_dir, "slice_playlists").select(F.col("slice_file").alias("slice_id"), "pid", "name")
+    return similar.recommend_for_titles(names, a.playlists, a.edges, a.track_dictionary, a.track_counts)
+
+
+def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often does each recommender find a track withheld from a curated playlist?"""
+    return evaluation.evaluate_recommenders(read_table(spark, data_dir, "curated_playlists"))
+
+
 # ---------------------------------------------------------------- call log
 
 

@@ -25,6 +25,8 @@ from mixtape.operators.quality import (
     URI_ANOMALIES_SQL,
     URI_SPELLING_CONFLICTS_SQL,
 )
+from mixtape.operators.report import COLLECTION_REPORT_SQL
+from mixtape.operators.similar import PLAYLIST_SIMILARITY_RECS_SQL, TITLE_TRACK_RECS_SQL
 from mixtape.operators.stats import (
     ARTIST_COUNTS_SQL,
     CATALOG_TOTALS_SQL,
@@ -379,3 +381,7 @@ PLAYLIST_CONTINUATION = _q(
     )
     + ")"
 )
+
+COLLECTION_REPORT = COLLECTION_REPORT_SQL
+PLAYLIST_SIMILARITY_RECS = _q(PLAYLIST_SIMILARITY_RECS_SQL)
+TITLE_TRACK_RECS = _q(TITLE_TRACK_RECS_SQL)

@@ -53,6 +53,9 @@ CASES = {
     "all_track_neighbors": (jobs.all_track_neighbors, sql.ALL_TRACK_NEIGHBORS),
     "frequent_track_pairs": (jobs.frequent_track_pairs, sql.FREQUENT_TRACK_PAIRS),
     "playlist_continuation": (jobs.playlist_continuation, sql.PLAYLIST_CONTINUATION),
+    "collection_report": (jobs.collection_report, sql.COLLECTION_REPORT),
+    "playlist_similarity_recs": (jobs.playlist_similarity_recs, sql.PLAYLIST_SIMILARITY_RECS),
+    "title_track_recs": (jobs.title_track_recs, sql.TITLE_TRACK_RECS),
 }
 
 
