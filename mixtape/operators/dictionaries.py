@@ -20,20 +20,17 @@ def track_dictionary(tracks: DataFrame, first_by: Sequence[str] = ("playlist_id"
     "pos")`` and needs no playlist ids. The ``min`` of a struct is a partial aggregate, so a track present
     in a large share of playlists is combined on the map side.
     """
-    first = (
-        tracks.where(F.col("track_uri").isNotNull())
-        .groupBy("track_uri")
-        .agg(
-            F.min(
-                F.struct(*first_by, "track_name", "artist_name", "album_name")
-            ).alias("first")
-        )
-        .select("track_uri", "first.track_name", "first.artist_name", "first.album_name")
-    )
-    ids = dense_ids(first, [F.col("track_uri")], "track_id")
+    ids = dense_ids(first_names(tracks, first_by), [F.col("track_uri")], "track_id")
     return ids.select("track_uri", "track_name", "artist_name", "album_name", "track_id")
 
 
+def first_names(tracks: DataFrame, first_by: Sequence[str] = ("playlist_id", "pos")) -> DataFrame:
+    """The names of each non-null ``track_uri`` at its first occurrence, as in :func:`track_dictionary`, without an id."""
+    first = F.min(F.struct(*first_by, "track_name", "artist_name", "album_name")).alias("first")
+    found = tracks.where(F.col("track_uri").isNotNull()).groupBy("track_uri").agg(first)
+    return found.select("track_uri", "first.track_name", "first.artist_name", "first.album_name")
+
+
 def playlist_dictionary(tracks: DataFrame) -> DataFrame:
     """Every non-empty playlist with its slice, pid and id."""
     return tracks.select("slice_id", "pid", "playlist_id").distinct()

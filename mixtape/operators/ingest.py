@@ -114,15 +114,18 @@ def add_hash_ids(tracks: DataFrame) -> DataFrame:
     )
 
 
-def flatten_tracks(entries: DataFrame, with_hashes: bool = True, namespace: str = NAMESPACE) -> DataFrame:
+def flatten_tracks(
+    entries: DataFrame, with_hashes: bool = True, namespace: str = NAMESPACE, ids: DataFrame | None = None
+) -> DataFrame:
     """Entries ``(slice_id, pid, tracks)`` to the tracks fact table.
 
     Ids are assigned over the distinct identities only (a two-column scan),
     then joined back to the entries before the explode, so the wide rows are
     shuffled once. The equi-join drops null-pid entries, and entries sharing
-    ``(slice_id, pid)`` become one playlist.
+    ``(slice_id, pid)`` become one playlist. ``ids`` gives ids that were
+    assigned before.
     """
-    ids = assign_playlist_ids(entries).select("slice_id", "pid", "playlist_id")
+    ids = (assign_playlist_ids(entries) if ids is None else ids).select("slice_id", "pid", "playlist_id")
     joined = with_fixed_fields(entries).where(F.col("pid").isNotNull()).join(ids, ["slice_id", "pid"])
     flat = explode_tracks(joined, namespace)
     return add_hash_ids(flat) if with_hashes else flat

@@ -25,10 +25,14 @@ def run_etl(
     The tracks table is written first and every other asset is built from the
     written copy, so the fact table is computed once and all assets agree.
     Each asset is overwritten at a fixed relative path, so a rerun replaces
-    the outputs with identical contents. Any failure raises.
+    the outputs with identical contents. Any failure raises. Registers of all
+    ids given are stored beside the assets, for :func:`mixtape.plans.update.update_run`.
     """
     kept = limit_slices(entries, n_slices)
-    tracks = ingest.flatten_tracks(kept)
+    ids = ingest.assign_playlist_ids(kept).select("slice_id", "pid", "playlist_id")
+    ids.write.mode("overwrite").parquet(register_uri(output, "playlists"))
+    spark.createDataFrame([], "slice_id string, landed_at timestamp").write.mode("overwrite").parquet(register_uri(output, "deliveries"))
+    tracks = ingest.flatten_tracks(kept, ids=spark.read.parquet(register_uri(output, "playlists")))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     catalog.write_asset(tracks, output, "tracks", partitions=n_parts, block_size=block_size)
 
@@ -39,7 +43,8 @@ def run_etl(
     catalog.write_asset(a.artist_counts, output, "artist_counts")
     catalog.write_asset(a.playlist_sizes, output, "playlist_sizes")
 
-    stored = stored_assets(spark, output)
+    stored = stored_assets(spark, output, interactions=False)
+    stored.track_dictionary.select("track_uri", "track_id").write.mode("overwrite").parquet(register_uri(output, "tracks"))
     summary = stats.dataset_summary(stored.track_counts, stored.artist_counts, stored.playlist_sizes, top_n=10)
     catalog.write_asset(summary.coalesce(1), output, "stats")
     write_interactions(stored.edges, stored.playlist_dictionary, stored.track_dictionary, output)
@@ -47,12 +52,24 @@ def run_etl(
     if publish_to:
         catalog.publish_outputs(spark, output, publish_to).collect()
 
-    tables = {asset: catalog.read_asset(spark, output, asset) for asset in catalog.ASSET_PATHS}
-    return catalog.row_counts(tables)
+    return row_counts_of(spark, output)
 
 
-def stored_assets(spark: SparkSession, output: str) -> PlaylistAssets:
-    """The assets of a finished or partly finished run, read from their stored copies."""
+def row_counts_of(spark: SparkSession, output: str) -> DataFrame:
+    """``(asset, rows)`` of a stored run."""
+    return catalog.row_counts({asset: catalog.read_asset(spark, output, asset) for asset in catalog.ASSET_PATHS})
+
+
+def register_uri(output: str, name: str) -> str:
+    """Where a run keeps a register: ``playlists`` and ``tracks`` with all ids ever given, ``deliveries`` with merged documents."""
+    return f"{output.rstrip('/')}/registers/{name}"
+
+
+def stored_assets(spark: SparkSession, output: str, interactions: bool = True) -> PlaylistAssets:
+    """The assets of a finished run, read from their stored copies.
+
+    Without ``interactions`` the run may be unfinished, and edges are built anew.
+    """
     given = {
         "tracks": "tracks",
         "track_dictionary": "id_mappings",
@@ -60,7 +77,7 @@ def stored_assets(spark: SparkSession, output: str) -> PlaylistAssets:
         "track_counts": "track_counts",
         "artist_counts": "artist_counts",
         "playlist_sizes": "playlist_sizes",
-    }
+    } | ({"edges": "interactions"} if interactions else {})
     tables = {name: catalog.read_asset(spark, output, asset) for name, asset in given.items()}
     return PlaylistAssets(**tables)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mixtape.operators import calls as calls_ops
 from mixtape.operators import evaluation, graph, ingest, lookups, quality, recommend, report, similar, sketches, stats
-from mixtape.plans import etl
+from mixtape.plans import etl, update
 from mixtape.plans.assets import PlaylistAssets
 from mixtape.session import scratch_location
 from mixtape.sources import catalog
@@ -339,6 +339,15 @@ def full_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run_etl(spark, read_entries(spark, data_dir), out)
 
 
+def incremental_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job, merge the landed documents into its assets, and list every track with its lasting id."""
+    first, second = scratch_location(spark, "etl-run"), scratch_location(spark, "etl-run")
+    etl.run_etl(spark, read_entries(spark, data_dir), first)
+    documents, headers = (read_table(spark, data_dir, name) for name in ("slice_documents", "slice_headers"))
+    update.update_run(spark, first, second, documents, headers, scratch_location(spark, "document-quarantine"))
+    return update.track_changes(spark, first, second)
+
+
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job, then open its stored assets and count their rows."""
     out = scratch_location(spark, "etl-run")

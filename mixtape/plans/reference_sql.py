@@ -385,3 +385,12 @@ PLAYLIST_CONTINUATION = _q(
 COLLECTION_REPORT = COLLECTION_REPORT_SQL
 PLAYLIST_SIMILARITY_RECS = _q(PLAYLIST_SIMILARITY_RECS_SQL)
 TITLE_TRACK_RECS = _q(TITLE_TRACK_RECS_SQL)
+
+# Known tracks keep their ids, new ones follow in order; occurrences are those of the merged slices.
+INCREMENTAL_ETL_RUN = f"""
+WITH before AS (SELECT DISTINCT track_uri FROM ({TRACKS_SQL}) WHERE track_uri IS NOT NULL),
+after AS (SELECT track_uri, count(*) AS n FROM ({MERGE_NEW_SLICES}) WHERE track_uri IS NOT NULL GROUP BY track_uri),
+every AS (SELECT coalesce(b.track_uri, a.track_uri) AS track_uri, b.track_uri IS NULL AS is_new, coalesce(n, 0) AS occurrences
+          FROM before b FULL JOIN after a ON a.track_uri = b.track_uri)
+SELECT track_uri, row_number() OVER (ORDER BY is_new, track_uri) - 1 AS track_id, is_new, occurrences FROM every
+"""

@@ -48,6 +48,7 @@ CASES = {
     "ingest_json_documents": (jobs.ingest_json_documents, sql.INGEST_JSON_DOCUMENTS),
     "merge_new_slices": (jobs.merge_new_slices, sql.MERGE_NEW_SLICES),
     "full_etl_run": (jobs.full_etl_run, sql.FULL_ETL_RUN),
+    "incremental_etl_run": (jobs.incremental_etl_run, sql.INCREMENTAL_ETL_RUN),
     "load_catalog": (jobs.load_catalog, sql.LOAD_CATALOG),
     "call_outcome_daily": (jobs.call_outcome_daily, sql.CALL_OUTCOME_DAILY),
     "all_track_neighbors": (jobs.all_track_neighbors, sql.ALL_TRACK_NEIGHBORS),
