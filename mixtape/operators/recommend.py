@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from mixtape.functions.indexing import with_row_index
 from mixtape.functions.ranking import renumber, top_k, top_k_per_group, track_count_order
 from mixtape.functions.uris import NAMESPACE, normalize_seed
+from mixtape.operators.cooccurrence import best_cooccurring, seed_pairs
 
 MAX_LIMIT = 200
 
@@ -80,32 +81,7 @@ def known_seed_ids(seeds: DataFrame, track_dict: DataFrame) -> DataFrame:
 
 def seed_cooccurrence(seed_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """``(seed_id, track_id, together)``: playlists shared by each distinct seed and each track."""
-    seed_playlists = edges.join(
-        seed_ids.select(F.col("seed_id").alias("track_id")).distinct(), "track_id"
-    ).select(F.col("track_id").alias("seed_id"), "playlist_id")
-    return (
-        seed_playlists.join(edges.select("playlist_id", "track_id"), "playlist_id")
-        .groupBy("seed_id", "track_id")
-        .agg(F.count(F.lit(1)).alias("together"))
-    )
-
-
-def cooccurrence_scores(known: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(request_id, track_id, score)`` for every non-seed track with score > 0."""
-    together = seed_cooccurrence(known.select("seed_id"), edges)
-    # Partial sums rarely combine on the map side (rows of one request meet
-    # only across seeds), so the rows are shuffled once by request and summed
-    # there; the per-request ranking that follows reuses this partitioning.
-    n = 4 * int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scores = (
-        known.join(together, "seed_id")
-        .repartition(n, "request_id")
-        .groupBy("request_id", "track_id")
-        .agg(F.sum("together").cast("long").alias("score"))
-    )
-    return scores.join(
-        known.select("request_id", F.col("seed_id").alias("track_id")), ["request_id", "track_id"], "left_anti"
-    )
+    return seed_pairs(seed_ids, edges).groupBy("seed_id", "track_id").agg(F.count(F.lit(1)).alias("together"))
 
 
 def main_spellings(track_counts_df: DataFrame) -> DataFrame:
@@ -155,7 +131,7 @@ def answer_known_seeds(
     max_limit: int,
 ) -> DataFrame:
     """Rank co-occurrence candidates for requests given as resolved ``(request_id, seed_id)``."""
-    scores = cooccurrence_scores(known, edges).join(limits, "request_id")
+    scores = best_cooccurring(known, limits, edges)
     best = top_k_per_group(
         scores, ["request_id"], [F.col("score").desc(), F.col("track_id")], max_limit, "_pos", "limit"
     )
@@ -179,17 +155,26 @@ def named_tracks(best: DataFrame, group: str, track_dict: DataFrame, track_count
     )
 
 
+def seed_overlap(seed_ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(playlist_id, held)``: the playlists that hold seeds (``track_id``), and how many each holds."""
+    return edges.join(seed_ids, "track_id", "left_semi").groupBy("playlist_id").agg(F.count("*").alias("held"))
+
+
 def recommend_cooccurrence(
     seeds: DataFrame, edges: DataFrame, track_dict: DataFrame, track_counts_df: DataFrame, limit: int = 20
 ) -> DataFrame:
-    """One request: ``seeds`` is ``(seed_uri)`` or ``(request_id, seed_uri)``."""
+    """One request, of which every row of ``seeds`` names a seed in ``seed_uri``.
+
+    A track's score sums the seeds held by its playlists, so two joins over the
+    edges answer the request.
+    """
     if limit < 1:
         raise ValueError("limit must be at least 1")
-    if "request_id" not in seeds.columns:
-        seeds = seeds.select(F.lit(0).cast("long").alias("request_id"), "seed_uri")
-    limits = seeds.select("request_id").distinct().select("request_id", F.lit(limit).alias("limit"))
-    out = recommend_cooccurrence_batch(seeds, limits, edges, track_dict, track_counts_df, max_limit=limit)
-    return out.drop("request_id")
+    known = track_dict.join(seeds.select(F.col("seed_uri").alias("track_uri")), "track_uri", "left_semi").select("track_id")
+    scores = seed_overlap(known, edges).join(edges, "playlist_id").groupBy("track_id").agg(F.sum("held").alias("score"))
+    best = top_k(scores.join(known, "track_id", "left_anti"), [F.col("score").desc(), F.col("track_id")], limit, "_pos")
+    one = best.select(F.lit(0).alias("request_id"), "track_id", "score")
+    return named_tracks(one, "request_id", track_dict, track_counts_df).drop("request_id")
 
 
 # ---------------------------------------------------------------- popularity
