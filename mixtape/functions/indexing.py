@@ -68,3 +68,23 @@ def dense_ids(
     partitioning.
     """
     return with_row_index(keys, order, id_col, num_partitions)
+
+
+def with_running_total(
+    df: DataFrame, order: Sequence[Column | str], size_col: str, total_col: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``total_col``: the sum of ``size_col`` over all rows before, following ``order``.
+
+    Works like :func:`with_row_index`: sums within range partitions, plus one
+    offset for each of them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(_partitions_for(df, num_partitions), *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_part").agg(F.sum(size_col).alias("_sum"))
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    own = F.coalesce(F.sum(size_col).over(within), F.lit(0))
+    return ranged.withColumn("_own", own).join(F.broadcast(offsets), "_part").withColumn(
+        total_col, (F.col("_offset") + F.col("_own")).cast("long")
+    ).drop("_part", "_own", "_offset")

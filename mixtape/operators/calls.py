@@ -193,8 +193,9 @@ def answer_page_calls(validated: DataFrame, assets: PlaylistAssets) -> DataFrame
         "start",
         F.explode(F.sequence(F.col("start"), F.col("start") + F.col("page_size") - 1)).alias("row_index"),
     )
-    indexed = lookups.index_tracks(assets.tracks)
-    total = assets.tracks.select(F.count(F.lit(1))).scalar()
+    ranges = calls.select("start", (F.col("start") + F.col("page_size")).alias("stop"))
+    indexed = lookups.page_rows(assets.entries, assets.playlists, ranges)
+    total = assets.playlists.select(F.coalesce(F.sum("track_entries"), F.lit(0))).scalar()
     return wanted.join(indexed, "row_index").select(
         "call_id",
         (F.col("row_index") - F.col("start") + 1).alias("row"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixtape.functions.indexing import with_row_index
+from mixtape.functions.indexing import with_row_index, with_running_total
 from mixtape.functions.ranking import artist_count_order, top_k, track_count_order
+from mixtape.operators.ingest import flatten_tracks
 
 
 def top_tracks(track_counts_df: DataFrame, limit: int = 20) -> DataFrame:
@@ -85,9 +86,21 @@ def page_tracks(tracks: DataFrame, page: int = 0, size: int = 50, indexed: DataF
     if size < 1:
         raise ValueError("size must be at least 1")
     idx = indexed if indexed is not None else index_tracks(tracks)
+    return _page_of(idx, page, size, tracks.select(F.count(F.lit(1))).scalar())
+
+
+def page_of_entries(entries: DataFrame, playlists: DataFrame, page: int = 0, size: int = 50) -> DataFrame:
+    """The same page as :func:`page_tracks`, without building the tracks table; see :func:`page_rows`."""
+    if page < 0 or size < 1:
+        raise ValueError("page must be at least 0 and size at least 1")
+    ranges = entries.sparkSession.createDataFrame([(page * size, (page + 1) * size)], "start long, stop long")
+    total = playlists.select(F.coalesce(F.sum("track_entries"), F.lit(0))).scalar()
+    return _page_of(page_rows(entries, playlists, ranges), page, size, total)
+
+
+def _page_of(indexed: DataFrame, page: int, size: int, total: Column) -> DataFrame:
     start = page * size
-    total = tracks.select(F.count(F.lit(1))).scalar()
-    return idx.where((F.col("row_index") >= start) & (F.col("row_index") < start + size)).select(
+    return indexed.where((F.col("row_index") >= start) & (F.col("row_index") < start + size)).select(
         (F.col("row_index") - start + 1).alias("row"),
         *PAGE_COLUMNS,
         total.alias("total"),
@@ -96,6 +109,28 @@ def page_tracks(tracks: DataFrame, page: int = 0, size: int = 50, indexed: DataF
     )
 
 
+# Rows of one bucket when wanted ranges are matched with playlists.
+BUCKET_ROWS = 256
+
+
+def page_rows(entries: DataFrame, playlists: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Rows of the tracks table, in page order with ``row_index``, of all playlists that reach into the wanted ranges.
+
+    ``playlists`` has the ``track_entries`` of every playlist, and ``ranges`` the
+    ``start`` and ``stop`` (exclusive) of each range. Running totals of the
+    playlists' sizes say where each begins, so only the tracks of playlists on a
+    wanted page are read apart, sorted and numbered, however deep it lies.
+    """
+    placed = with_running_total(playlists, ["playlist_id"], "track_entries", "first_row")
+    buckets = lambda first, last: F.explode(F.sequence(F.floor(first / BUCKET_ROWS), F.floor(last / BUCKET_ROWS))).alias("bucket")
+    wanted = ranges.where("stop > start").select(buckets(F.col("start"), F.col("stop") - 1)).distinct()
+    reach = placed.select("slice_id", "pid", "playlist_id", "first_row", buckets(F.col("first_row"), F.col("first_row") + F.col("track_entries") - 1))
+    chosen = reach.join(wanted, "bucket", "left_semi").drop("bucket").distinct()
+    rows = flatten_tracks(entries, with_hashes=False, ids=chosen).join(chosen.select("playlist_id", "first_row"), "playlist_id")
+    within = Window.partitionBy("playlist_id").orderBy(*(F.col(c).asc_nulls_first() for c in PAGE_ORDER[1:]))
+    return rows.select(*PAGE_COLUMNS, (F.col("first_row") + F.row_number().over(within) - 1).alias("row_index"))
+
+
 def page_tracks_after(tracks: DataFrame, after: tuple[int, int] | None = None, size: int = 50) -> DataFrame:
     """The first ``size`` rows (page order) whose ``(playlist_id, pos)`` is after ``after``.
 

@@ -50,8 +50,8 @@ class PlaylistAssets:
     def tracks(self) -> DataFrame:
         """The fact table, written once to the shared checkpoint folder when built here.
 
-        Only pages of the table itself read it; all other tables come from
-        scans of the fields that they need.
+        Only keyset pages read it; all other tables come from scans of the
+        fields that they need.
         """
         return self._stored("tracks", lambda: written(ingest.flatten_tracks(self.entries)))
 

@@ -157,7 +157,8 @@ def search_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookups.page_tracks(assets_of(spark, data_dir).tracks, page=0, size=50)
+    a = assets_of(spark, data_dir)
+    return lookups.page_of_entries(a.entries, a.playlists, page=0, size=50)
 
 
 def page_tracks_after(spark: SparkSession, data_dir: str) -> DataFrame:
