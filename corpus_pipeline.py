@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mixtape.llm.bpe import encode, read_vocabulary
 from mixtape.llm.columns import held_columns
-from mixtape.llm.mixing import mix_sources, word_count
+from mixtape.llm.mixing import length_merit, mix_sources, word_count
 from mixtape.llm.queries import PASSING_SCORE, read, toxicity_model
 from mixtape.llm.secret_scan import redact_secrets
 from mixtape.llm.simhash import drop_near_copies
@@ -44,8 +44,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents are repeated or left out so that the sources meet their target weights."""
-    packed = docs.select(F.struct("*").alias("row"), "doc_id", "source")
-    mixed = mix_sources(packed, word_count("row.text")).where("copies > 0")
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count().alias("words"))
+    mixed = mix_sources(packed, F.col("words"), merit=length_merit(F.col("words"))).where("copies > 0")
     return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select(*held_columns(docs, ()))
 
 

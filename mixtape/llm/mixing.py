@@ -4,7 +4,8 @@ Every source gets a target in words. If the target asks for more than the
 source holds, every document first gets the certain whole copies. The rest is
 a sample of fixed size in words, drawn by Pareto order sampling: documents are
 ranked by their random odds divided by their inclusion odds, and the lowest
-ranks are taken until the size is reached.
+ranks are taken until the size is reached. Inclusion odds follow a merit that
+the caller may give to each document; one whose chance would pass 1 is certain.
 
 The cut in that ranking is found by summing sizes over 1,024 intervals of the
 rank and then over 1,024 parts of the interval that holds the cut, so no task
@@ -32,6 +33,11 @@ def word_count(text_col: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def length_merit(words: Column) -> Column:
+    """Inclusion merit that grows slowly with a text's length: long texts are rare, and fewer of them are left out."""
+    return F.log2(words + 2)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
     """``source_size`` and ``target`` for every ``_source``.
 
@@ -57,6 +63,23 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     return settled.select("_source", "source_size", target.alias("target"))
 
 
+def draw_levels(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``_level`` to every source: a document's chance in the draw is its merit times this level, at most 1.
+
+    The level makes the chances, weighed with sizes, add up to ``_wanted``. It is
+    found from one row per source and merit, of which there are at most 641 a
+    source: going down the merits, the first that is not certain sets it.
+    """
+    merits = sizes.groupBy("_source", "_merit").agg(F.sum("_size").alias("_sum")).where(F.col("_sum") > 0)
+    order = Window.partitionBy("_source").orderBy(F.desc("_merit"))
+    certain = F.coalesce(F.sum("_sum").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    onward = F.sum(F.col("_sum") * F.col("_merit")).over(order.rowsBetween(0, Window.unboundedFollowing))
+    levelled = merits.join(plan.select("_source", "_wanted"), "_source").withColumn("_level", (F.col("_wanted") - certain) / onward)
+    free = levelled.where(F.col("_level") * F.col("_merit") <= 1)
+    levels = free.groupBy("_source").agg(F.max_by("_level", "_merit").alias("_level"))
+    return plan.join(levels, "_source", "left").withColumn("_level", F.coalesce("_level", F.lit(0.0)))
+
+
 def _cut(ranked: DataFrame, part: Column, wanted: str) -> DataFrame:
     """Per source, the part of the ranking in which the running size passes ``wanted`` (null if none), and the size before it."""
     sums = ranked.groupBy("_source", part.alias("_part")).agg(F.sum("_size").alias("_sum"), F.first(wanted).alias("_wanted"))
@@ -77,11 +100,13 @@ def _within(steps: str) -> Column:
 
 def _ranked(docs: DataFrame, plan: DataFrame, id_col: str, seed: int) -> DataFrame:
     """Add each document's draw and its place in the Pareto order, cut into whole numbers."""
+    end = _PARTS * _PARTS
     chance = (F.shiftrightunsigned(F.col("_draw"), 11) + 0.5) / float(1 << 53)
     odds = chance / (1 - chance) * (1 - F.col("_share")) / F.col("_share")
-    place = F.when(F.col("_share") > 0, F.floor(odds / (1 + odds) * (_PARTS * _PARTS)))
+    drawn_place = F.least(F.greatest(F.floor(odds / (1 + odds) * end), F.lit(1)), F.lit(end - 1))
+    place = F.when(F.col("_share") >= 1, 0).when(F.col("_share") > 0, drawn_place).otherwise(end)
     drawn = docs.withColumn("_draw", F.xxhash64(F.col(id_col), F.lit(seed)))
-    return drawn.join(plan, "_source").withColumn("_place", F.coalesce(place, F.lit(_PARTS * _PARTS)))
+    return drawn.join(plan, "_source").withColumn("_share", F.col("_level") * F.col("_merit")).withColumn("_place", place.cast("long"))
 
 
 def mix_sources(
@@ -92,13 +117,17 @@ def mix_sources(
     weights: Sequence[float] = (1, 2, 3),
     most: float = 3.0,
     seed: int = 42,
+    merit: Column | None = None,
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies`` to every row.
 
     ``copies`` (0 to ``most``) says how often the mix takes the document. The
     words taken from a source differ from its target by a small part of one
     document, or by a millionth of the source if that is more; the gap is larger
-    only where every document short enough for it is already taken. Draws depend on
+    only where every document short enough for it is already taken. Where only some
+    of a source's documents get a further copy, a document's chance is proportional
+    to its ``merit`` (rounded to the nearest eighth of a doubling, and to 40
+    doublings; 1 if not given, null, not finite or not above 0), up to certainty. Draws depend on
     the id and the seed alone, so reruns agree; rows repeated with their id are
     taken or left together. Null sources form one source, rows of size 0 weigh
     nothing, an empty table gives no rows, and input columns with one of the
@@ -107,7 +136,15 @@ def mix_sources(
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
-    sized = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"), key.alias("_source"), size.cast("long").alias("_size"))
+    given = F.lit(1.0) if merit is None else merit.cast("double")
+    usable = F.when((given > 0) & (given < float("inf")), given).otherwise(1.0)
+    sized = docs.select(
+        F.struct("*").alias("row"),
+        F.col(id_col).alias("_id"),
+        key.alias("_source"),
+        size.cast("long").alias("_size"),
+        F.pow(F.lit(2.0), F.round(F.greatest(F.least(F.log2(usable), F.lit(40.0)), F.lit(-40.0)) * 8) / 8).alias("_merit"),
+    )
     sizes = sized.drop("row").checkpoint()
 
     def small(table: DataFrame) -> DataFrame:
@@ -116,13 +153,11 @@ def mix_sources(
 
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = source_targets(sizes, weights, most).withColumn("_whole", F.floor(rate + 1e-12).cast("int"))
-    plan = plan.withColumn("_share", F.greatest(F.lit(0.0), rate - F.col("_whole"))).withColumn(
-        "_wanted", F.col("target") - F.col("_whole") * F.col("source_size")
-    )
+    plan = plan.withColumn("_wanted", F.greatest(F.lit(0.0), F.col("target") - F.col("_whole") * F.col("source_size")))
     end = _PARTS * _PARTS
-    state = plan.withColumns(
+    state = draw_levels(sizes, plan).withColumns(
         {
-            "_open": F.col("_share") > 0,
+            "_open": F.col("_level") > 0,
             "_after": F.lit(-1).cast("long"),
             "_gap": F.col("_wanted"),
             "_steps": F.array().cast(_STEPS),

@@ -11,7 +11,7 @@ from mixtape.llm.bpe import encode_and_decode, read_vocabulary
 from mixtape.llm.byte_bpe import encode_and_decode_bytes, read_ranks
 from mixtape.llm.language import fit_languages, identify_languages
 from mixtape.llm.merkle import folded, merkle_manifest, row_digest
-from mixtape.llm.mixing import mix_sources, word_count
+from mixtape.llm.mixing import length_merit, mix_sources, word_count
 from mixtape.llm.near_vectors import near_vector_groups
 from mixtape.llm.pivot_search import top_products
 from mixtape.llm.quality import fit_quality, score_quality
@@ -92,7 +92,7 @@ def near_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often does a mix of all sources at weights 1, 2, 3, ... take each document?"""
     docs = read(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("words"))
-    mixed = mix_sources(docs, F.col("words"))
+    mixed = mix_sources(docs, F.col("words"), merit=length_merit(F.col("words")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

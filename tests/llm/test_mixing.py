@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from mixtape.llm.mixing import mix_sources, word_count
 from tests.llm.support import documents, odd_texts
 
@@ -66,6 +68,43 @@ def test_certain_copies_come_before_the_draw(spark):
     assert copies == {"a": {0, 1}, "b": {2}}
 
 
+def plain_chances(rows: list[tuple[int, float]], wanted: float) -> list[float]:
+    """Chances proportional to merit whose weighed sum is ``wanted``; those above 1 become certain one round at a time."""
+    certain: set = set()
+    while True:
+        rest = wanted - sum(rows[i][0] for i in certain)
+        level = rest / sum(size * merit for i, (size, merit) in enumerate(rows) if i not in certain)
+        over = {i for i, (_, merit) in enumerate(rows) if i not in certain and merit * level > 1}
+        if not over:
+            return [1.0 if i in certain else merit * level for i, (_, merit) in enumerate(rows)]
+        certain |= over
+
+
+def test_chances_follow_the_merit(spark):
+    random.seed(3)
+    rows = [(i, "w " * random.randrange(1, 9), "a") for i in range(9000)]
+    rows += [(i, "w " * 45, "b") for i in range(9000, 10000)]
+    merit = F.pow(F.lit(2.0), F.col("doc_id") % 6)
+    found = sorted(mix_sources(documents(spark, rows), word_count(), weights=(1, 2), merit=merit).collect(), key=lambda r: r.doc_id)
+    first = [row for row in found if row.source == "a"]
+    whole = int(first[0].target // first[0].source_size)
+    wanted = first[0].target - whole * first[0].source_size
+    chances = plain_chances([(row.size, 2.0 ** (row.doc_id % 6)) for row in first], wanted)
+    assert sum(row.size * row.copies for row in first) == pytest.approx(first[0].target, abs=1)
+    for group in range(6):
+        at = [i for i, row in enumerate(first) if row.doc_id % 6 == group]
+        drawn = sum(first[i].copies - whole for i in at) / len(at)
+        chance = sum(chances[i] for i in at) / len(at)
+        assert drawn == (1 if chance == 1 else pytest.approx(chance, abs=0.05))
+    assert len({round(chance, 6) for chance in chances}) > 3
+
+
+def test_merits_that_say_nothing_count_as_one(spark):
+    docs = documents(spark, [(i, "one two", "a" if i % 2 else "b") for i in range(400)])
+    odd = F.element_at(F.array(*map(F.lit, (None, 0.0, -3.0, float("nan"), float("inf")))), (F.col("doc_id") % 5 + 1).cast("int"))
+    assert sorted(map(str, mix_sources(docs, word_count(), merit=odd).collect())) == sorted(map(str, mixed(docs)))
+
+
 def test_odd_rows(spark):
     rows = [(i, text, source) for i, text in enumerate(odd_texts()) for source in ("a", None)] + [(None, "a b", "a"), (3, "a b", "a"), (3, "a b", "a")]
     found = mixed(documents(spark, rows))
