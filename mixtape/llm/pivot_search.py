@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixtape.llm.vectors import is_finite_vector, longest, matrix, sample_vectors
+from mixtape.session import ensure_checkpoint_dir
 
 BLOCK_ROWS = 4096
 MOST_PIVOTS = 128
@@ -122,10 +123,11 @@ def top_products(
     zeros. Ids are unique; a row repeated whole appears once. Scores are exact
     while they fit 64 bits. An empty table gives no rows.
     """
+    ensure_checkpoint_dir(vectors.sparkSession)
     usable = vectors.where(is_finite_vector(F.col(vector_col)) & F.col(id_col).isNotNull())
     rows = usable.select(F.col(id_col).alias("id"), scaled(F.col(vector_col), scale).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    count, length, asked = rows.agg(F.count("*"), F.max(square), F.count_if("asks")).first()
+    count, length = rows.agg(F.count("*"), F.max(square)).first()
     width, length = longest(rows, "vector"), float(length or 0)
     ids, sample = sample_vectors(rows, "id", "vector", sample_rows, max(1, width))
     if not len(ids):
@@ -164,16 +166,20 @@ def top_products(
 
     queries = rows.where("asks").select("id", "vector").mapInPandas(
         ask, "id long, vector array<long>, pivot int, ring int, distance double, reach double, rows long"
-    )
-    chunks = max(1, -(-asked // BLOCK_ROWS))
+    ).checkpoint()
+    chunks = queries.groupBy("pivot", "ring").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("chunks"))
     sizes = vectors.sparkSession.createDataFrame([(int(r[0]), int(r[1]), int(r[4])) for r in rings], "pivot int, ring int, rows long")
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     spread = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
-    data = held.join(F.broadcast(sizes), ["pivot", "ring"]).withColumns(
-        {"asks": F.lit(False), "reach": F.lit(0.0), "block": spread(blocks), "chunk": every(F.lit(chunks))}
-    )
-    asking = queries.withColumns({"asks": F.lit(True), "chunk": spread(F.lit(chunks)), "block": every(blocks)})
+    # One row a ring, so bounded; rings that no query reaches drop out here.
+    asked = F.broadcast(sizes.join(chunks, ["pivot", "ring"]))
+    data = held.join(asked, ["pivot", "ring"]).withColumns(
+        {"asks": F.lit(False), "reach": F.lit(0.0), "block": spread(blocks), "chunk": every(F.col("chunks"))}
+    ).drop("chunks")
+    asking = queries.join(F.broadcast(chunks), ["pivot", "ring"]).withColumns(
+        {"asks": F.lit(True), "chunk": spread(F.col("chunks")), "block": every(blocks)}
+    ).drop("chunks")
     found = data.unionByName(asking).groupBy("pivot", "ring", "block", "chunk").applyInPandas(
         _search(k, width, length), "query_id long, id long, score long"
     )
