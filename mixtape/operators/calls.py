@@ -164,18 +164,8 @@ def answer_search_calls(validated: DataFrame, assets: PlaylistAssets) -> DataFra
         "call_id", F.upper("q").alias("pattern"), F.col("result_limit").alias("limit")
     )
     counted = assets.track_counts.where(F.col("track_name").isNotNull())
-    names = counted.select("track_name").distinct()
-    keyed = names.select("track_name", F.xxhash64("track_name").alias("text_key"))
-    hits = substring_matches(
-        calls.select("pattern").distinct(), keyed.select("text_key", F.upper("track_name").alias("text"))
-    )
-    # Keys are 64-bit hashes of names; re-checking the match on the JVM keeps
-    # the result exact even if two names ever share a key.
-    matched = (
-        hits.join(keyed, "text_key")
-        .join(counted, "track_name")
-        .where(F.upper("track_name").contains(F.col("pattern")))
-    )
+    names = counted.select("track_name").distinct().withColumn("text", F.upper("track_name"))
+    matched = substring_matches(calls.select("pattern").distinct(), names).join(counted, "track_name")
     # The ranking depends only on the text, so each distinct text is ranked
     # once and calls with the same text share its list.
     per_pattern = top_k_per_group(matched, ["pattern"], track_count_order(), 50, "rank")
