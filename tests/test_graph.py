@@ -76,6 +76,26 @@ def test_seeded_walk_matches_dense_iteration(spark):
         assert abs(row.score - score) <= 1e-6 * score
 
 
+def _made_up_edges(spark):
+    """Edges of 60 playlists and about 90 tracks, made up for the test."""
+    rng = np.random.default_rng(5)
+    rows = [(p, int(t)) for p in range(60) for t in np.unique(rng.integers(0, 90, 8))]
+    return spark.createDataFrame(rows, "playlist_id long, track_id long")
+
+
+def _assert_scores(got, exact):
+    assert {row.track_id for row in got} == set(exact)
+    for row in got:
+        assert abs(row.score - exact[row.track_id]) <= 1e-9
+
+
+def test_seeded_walk_needs_few_steps(spark):
+    edges = _made_up_edges(spark)
+    seed = edges.selectExpr("min(track_id) AS track_id")
+    exact = _walk_exact(edges.toPandas(), lambda pu, tu, n: np.eye(n)[len(pu)])
+    _assert_scores(graph.seeded_random_walk(edges, seed, max_iter=25).collect(), exact)
+
+
 def test_components_match_union_find(spark):
     e, d = _edges("sf0.01")
     parent = {t: t for t in d.track_id}
