@@ -96,6 +96,12 @@ def test_seeded_walk_needs_few_steps(spark):
     _assert_scores(graph.seeded_random_walk(edges, seed, max_iter=25).collect(), exact)
 
 
+def test_pagerank_needs_few_steps(spark):
+    edges = _made_up_edges(spark)
+    exact = _walk_exact(edges.toPandas(), lambda pu, tu, n: np.full(n, 1.0 / n))
+    _assert_scores(graph.track_pagerank(edges, max_iter=25).collect(), exact)
+
+
 def test_components_match_union_find(spark):
     e, d = _edges("sf0.01")
     parent = {t: t for t in d.track_id}
