@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from mixtape.functions.uris import NAMESPACE, uri_prefix
 
+# Failed keys up to which their pids are sent to every task, at four bytes each.
+FEW_FAILED = 2_000_000
+
 ENTRY_CHECKS = ("null_pid", "null_tracks", "empty_tracks", "count_mismatch", "exact_repeat", "pid_conflict")
 
 
@@ -29,14 +32,15 @@ def slice_entry_checks(playlists: DataFrame) -> DataFrame:
 
     ``exact_repeat`` counts every copy of an entry that appears more than once;
     ``pid_conflict`` counts the entries of a (file, pid) that holds more than
-    one distinct entry. Copies are counted by grouping on every column, a
-    map-side combined aggregate, so a heavily repeated entry is cheap.
+    one distinct entry. Entries are compared by a digest of all their columns, so
+    the long track lists are never shuffled.
     """
     flags = _entry_flags(playlists)
     simple = flags.groupBy("slice_file", "pid").agg(
         *[F.count(F.when(F.col(c), 1)).alias(c) for c in ENTRY_CHECKS[:4]]
     )
-    variants = playlists.groupBy(*playlists.columns).agg(F.count(F.lit(1)).alias("copies"))
+    entry = F.sha2(F.to_json(F.struct(*playlists.columns), {"ignoreNullFields": "false"}), 256)
+    variants = playlists.select("slice_file", "pid", entry.alias("entry")).groupBy("slice_file", "pid", "entry").agg(F.count(F.lit(1)).alias("copies"))
     per_key = variants.groupBy("slice_file", "pid").agg(
         F.sum(F.when(F.col("copies") >= 2, F.col("copies")).otherwise(0)).alias("exact_repeat"),
         F.when(F.col("pid").isNotNull() & (F.count(F.lit(1)) >= 2), F.sum("copies")).otherwise(0).alias("pid_conflict"),
@@ -58,11 +62,20 @@ def slice_entry_checks(playlists: DataFrame) -> DataFrame:
 
 
 def quarantine_entries(playlists: DataFrame, checks: DataFrame) -> DataFrame:
-    """The entries of every (slice_file, pid) with a failed check, with the list of checks."""
+    """The entries of every (slice_file, pid) with a failed check, with the list of checks.
+
+    Unless very many failed, sound entries are left out where they are read, and
+    only the others are shuffled. ``checks`` is read more than once.
+    """
     failed = checks.groupBy("slice_file", "pid").agg(F.sort_array(F.collect_set("check")).alias("checks"))
-    return playlists.join(failed, [playlists.slice_file.eqNullSafe(failed.slice_file), playlists.pid.eqNullSafe(failed.pid)]).select(
-        playlists["*"], failed["checks"]
-    )
+    suspects = playlists
+    if checks.count() <= FEW_FAILED:
+        pids = checks.groupBy(F.col("slice_file").alias("_file")).agg(F.collect_set("pid").alias("_pids"), F.bool_or(F.col("pid").isNull()).alias("_null"))
+        listed = F.when(F.col("pid").isNull(), F.col("_null")).otherwise(F.array_contains("_pids", F.col("pid")))
+        suspects = playlists.join(F.broadcast(pids), F.col("slice_file").eqNullSafe(F.col("_file"))).where(listed).select(*playlists.columns)
+    suspects, failed = suspects.alias("s"), failed.hint("shuffle_hash").alias("f")
+    same = [F.col(f"s.{key}").eqNullSafe(F.col(f"f.{key}")) for key in ("slice_file", "pid")]
+    return suspects.join(failed, same).select("s.*", "f.checks")
 
 
 def slice_landing_audit(playlists: DataFrame, headers: DataFrame) -> DataFrame:

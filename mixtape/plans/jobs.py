@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mixtape.operators import calls as calls_ops
 from mixtape.operators import evaluation, graph, ingest, lookups, quality, recommend, report, similar, sketches, stats
 from mixtape.plans import etl, update
-from mixtape.plans.assets import PlaylistAssets
+from mixtape.plans.assets import PlaylistAssets, written
 from mixtape.session import scratch_location
 from mixtape.sources import catalog
 from mixtape.sources.slices import limit_slices as keep_first_slices
@@ -290,7 +290,7 @@ def call_outcome_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_entry_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed entry checks; the failing entries are also written to a quarantine table."""
     playlists = read_table(spark, data_dir, "slice_playlists")
-    checks = quality.slice_entry_checks(playlists)
+    checks = written(quality.slice_entry_checks(playlists))
     catalog.write_quarantine(quality.quarantine_entries(playlists, checks), scratch_location(spark, "entry-quarantine"))
     return checks
 
