@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from mixtape.operators import quality
+from mixtape.operators import quality, recommend
 from mixtape.schemas import PLAYLIST_STRUCT
 
 
@@ -25,3 +25,18 @@ def test_entry_checks_never_shuffle_track_lists(spark):
     assert [tuple(row) for row in checks.collect()] == [("s.json", 1, "exact_repeat", 2)]
     held = quality.quarantine_entries(playlists, checks).collect()
     assert [(row.pid, row.checks) for row in held] == [(1, ["exact_repeat"])] * 2
+
+
+def test_fanout_of_a_seed_that_very_many_requests_and_playlists_hold(spark):
+    # Listed one by one, the playlists of all requests would be 900 million rows.
+    n = 30_000
+    tracks = spark.createDataFrame([("popular", 0), ("rare", 1), ("other", 2)], "track_uri string, track_id long")
+    playlists = spark.range(n).withColumnRenamed("id", "playlist_id")
+    edges = playlists.withColumn("track_id", F.lit(0).cast("long"))
+    edges = edges.unionByName(spark.createDataFrame([(0, 1), (n, 1), (n, 2)], "playlist_id long, track_id long"))
+    requests = spark.range(n + 2).withColumnRenamed("id", "request_id")
+    seeds = requests.where(F.col("request_id") < n).withColumn("seed_uri", F.lit("popular"))
+    seeds = seeds.unionByName(spark.createDataFrame([(0, "rare"), (n, "unknown")], "request_id long, seed_uri string"))
+    got = recommend.seed_fanout(seeds, requests, edges, tracks)
+    counts = {tuple(row)[:4]: row.requests for row in got.groupBy(*got.columns[1:]).agg(F.count("*").alias("requests")).collect()}
+    assert counts == {(2, n + 1, n + 2, n + 3): 1, (1, n, n, n + 1): n - 1, (0, 0, 0, 0): 2}
