@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixtape.functions.indexing import dense_ids
+from mixtape.functions.joins import LIST_BYTES
 from mixtape.functions.uris import NAMESPACE, hash_id, strip_prefix
 from mixtape.sources.slices import with_fixed_fields, zipped_fields
 
 
+#: Playlists whose ids are packed into one row differ by less than this in their ``pid``.
+PIDS_PER_ROW = 1024
+
+
 def playlist_identities(entries: DataFrame) -> DataFrame:
     """Distinct ``(slice_id, pid)`` over all entries, empty and null-pid ones included.
 
@@ -114,19 +119,38 @@ def add_hash_ids(tracks: DataFrame) -> DataFrame:
     )
 
 
+def with_playlist_ids(entries: DataFrame, ids: DataFrame) -> DataFrame:
+    """Entries of the playlists in ``ids`` (``slice_id, pid, playlist_id``, each pair once) with their ``playlist_id``.
+
+    An entry is hundreds of times as large as its id, so the ids travel to the
+    entries: packed by slice and range of pids they take 12 bytes each, and are
+    broadcast as long as they fit in ``LIST_BYTES``. More ids than that are
+    joined by a shuffle of the entries.
+    """
+    ids = ids.where(F.col("pid").isNotNull()).select("slice_id", "pid", "playlist_id")
+    row = F.floor(F.col("pid") / PIDS_PER_ROW).alias("pid_row")
+    rows, playlists = ids.groupBy("slice_id", row).agg(F.count("*").alias("n")).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    if 200 * rows + 12 * playlists > LIST_BYTES:
+        return entries.join(ids, ["slice_id", "pid"])
+    packed = ids.groupBy("slice_id", row).agg(F.collect_list(F.struct("pid", "playlist_id")).alias("p"))
+    packed = packed.select("slice_id", "pid_row", F.col("p")["pid"].alias("pids"), F.col("p")["playlist_id"].alias("playlist_ids"))
+    met = entries.select("*", row).join(F.broadcast(packed), ["slice_id", "pid_row"]).where(F.array_contains("pids", F.col("pid")))
+    found = F.get("playlist_ids", (F.array_position("pids", F.col("pid")) - 1).cast("int"))
+    return met.select(*entries.columns, found.alias("playlist_id"))
+
+
 def flatten_tracks(
     entries: DataFrame, with_hashes: bool = True, namespace: str = NAMESPACE, ids: DataFrame | None = None
 ) -> DataFrame:
     """Entries ``(slice_id, pid, tracks)`` to the tracks fact table.
 
     Ids are assigned over the distinct identities only (a two-column scan),
-    then joined back to the entries before the explode, so the wide rows are
-    shuffled once. The equi-join drops null-pid entries, and entries sharing
-    ``(slice_id, pid)`` become one playlist. ``ids`` gives ids that were
-    assigned before.
+    then brought to the entries before the explode. Null-pid entries are
+    dropped, and entries sharing ``(slice_id, pid)`` become one playlist.
+    ``ids`` gives ids that were assigned before.
     """
-    ids = (assign_playlist_ids(entries) if ids is None else ids).select("slice_id", "pid", "playlist_id")
-    joined = with_fixed_fields(entries).where(F.col("pid").isNotNull()).join(ids, ["slice_id", "pid"])
+    ids = assign_playlist_ids(entries) if ids is None else ids
+    joined = with_playlist_ids(with_fixed_fields(entries).where(F.col("pid").isNotNull()), ids)
     flat = explode_tracks(joined, namespace)
     return add_hash_ids(flat) if with_hashes else flat
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from mixtape.operators import quality, recommend
+from mixtape.operators import ingest, quality, recommend
 from mixtape.schemas import PLAYLIST_STRUCT
 
 
@@ -27,6 +27,32 @@ def test_entry_checks_never_shuffle_track_lists(spark):
     assert [(row.pid, row.checks) for row in held] == [(1, ["exact_repeat"])] * 2
 
 
+def _joins_of_entries(spark, build):
+    """The join that each explode of track lists reads from, where Spark broadcasts nothing of its own accord."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        below = _plan(build()).split("Generate posexplode")[1:]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    return [next(line for line in part.splitlines() if "Join" in line or "Exchange" in line).split("- ")[1].split()[0] for part in below]
+
+
+def test_ingest_brings_ids_to_the_entries_and_never_shuffles_them(spark, monkeypatch):
+    entries = _entries(spark)
+    far = entries.withColumn("pid", F.lit(2_000_000_000) + F.col("pid")).unionByName(entries.withColumn("pid", -F.col("pid")))
+    entries = entries.unionByName(far).unionByName(entries.limit(1)).unionByName(entries.limit(1).withColumn("pid", F.lit(None).cast("int")))
+    entries = entries.unionByName(entries.withColumn("slice_id", F.lit("r.json"))).localCheckpoint()
+    assert _joins_of_entries(spark, lambda: ingest.flatten_tracks(entries)) == ["BroadcastHashJoin"]
+    rows = sorted(tuple(row)[:3] for row in ingest.flatten_tracks(entries).collect())
+    pids = [-2, -1, 1, 1, 2, 2_000_000_001, 2_000_000_002]
+    ranks = [1, 2, 3, 3, 4, 5, 6]
+    assert rows == [(name, pid, first + rank) for name, first in (("r.json", 0), ("s.json", 7)) for pid, rank in zip(pids, ranks, strict=True)]
+    # More ids than may be broadcast give the same table.
+    monkeypatch.setattr(ingest, "LIST_BYTES", 0)
+    assert sorted(tuple(row)[:3] for row in ingest.flatten_tracks(entries).collect()) == rows
+
+
 def test_fanout_of_a_seed_that_very_many_requests_and_playlists_hold(spark):
     # Listed one by one, the playlists of all requests would be 900 million rows.
     n = 30_000
