@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixtape.functions.indexing import dense_ids
 from mixtape.operators import ingest, stats
 from mixtape.plans.assets import PlaylistAssets, written
 from mixtape.sources import catalog
-from mixtape.sources.slices import is_json, limit_slices, parse_slice_documents, with_fixed_fields
+from mixtape.sources.slices import is_json, limit_slices, parse_slice_documents
 
 
 def run_etl(
@@ -126,9 +127,18 @@ def merge_new_slices(
     winner = deliveries.groupBy("slice_id").agg(F.max(F.struct("landed_at", "source")).alias("w")).select(
         "slice_id", F.col("w.source").alias("source")
     )
-    kept_table = with_fixed_fields(table_entries).join(winner.where(F.col("source") == 0), "slice_id", "left_semi")
-    kept_docs = doc_entries.join(winner.where(F.col("source") == 1), "slice_id", "left_semi")
-    return ingest.flatten_tracks(kept_table.unionByName(kept_docs), with_hashes=False)
+    # Only slice names and pids are compared; the entries themselves then meet the ids of their own source.
+    kept = [
+        ingest.playlist_identities(entries).join(winner.where(F.col("source") == source).select("slice_id"), "slice_id", "left_semi")
+        for source, entries in enumerate((table_entries, doc_entries))
+    ]
+    identities = kept[0].withColumn("source", F.lit(0)).unionByName(kept[1].withColumn("source", F.lit(1)))
+    ids = dense_ids(identities, [F.col("slice_id"), F.col("pid").asc_nulls_first()], "playlist_id")
+    parts = [
+        ingest.flatten_tracks(entries, with_hashes=False, ids=ids.where(F.col("source") == source))
+        for source, entries in enumerate((table_entries, doc_entries))
+    ]
+    return parts[0].unionByName(parts[1])
 
 
 def ingest_documents(documents: DataFrame, quarantine_to: str | None = None, mode: str = "PERMISSIVE") -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from mixtape.operators import ingest, quality, recommend
+from mixtape.plans import etl
 from mixtape.schemas import PLAYLIST_STRUCT
 
 
@@ -53,6 +54,16 @@ def test_ingest_brings_ids_to_the_entries_and_never_shuffles_them(spark, monkeyp
     assert sorted(tuple(row)[:3] for row in ingest.flatten_tracks(entries).collect()) == rows
 
 
+def test_merge_never_shuffles_track_lists(spark):
+    entries = _entries(spark)
+    headers = spark.createDataFrame([], "slice_file string, landed_at timestamp")
+    # A document made up for the test.
+    document = '{"playlists": [{"pid": 5, "tracks": [{"track_uri": "spotify:track:z"}]}]}'
+    documents = spark.sql("SELECT 't.json' AS doc_file, timestamp'2020-01-01' AS landed_at").withColumn("body", F.lit(document))
+    assert _joins_of_entries(spark, lambda: etl.merge_new_slices(entries, headers, documents)) == ["BroadcastHashJoin"] * 2
+    assert sorted(tuple(row)[:5] for row in etl.merge_new_slices(entries, headers, documents).collect()) == [("s.json", 1, 0, 0, "a"), ("s.json", 2, 1, 0, "a"), ("t.json", 5, 2, 0, "z")]
+
+
 def test_fanout_of_a_seed_that_very_many_requests_and_playlists_hold(spark):
     # Listed one by one, the playlists of all requests would be 900 million rows.
     n = 30_000
