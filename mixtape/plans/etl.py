@@ -24,7 +24,9 @@ def run_etl(
     """Ingest, store every derived asset, optionally publish copies; return ``(asset, rows)``.
 
     The tracks table is written first and every other asset is built from the
-    written copy, so the fact table is computed once and all assets agree.
+    written copy, so the fact table is computed once and all assets agree. Its
+    files follow those of the entries; only with ``partitions`` are the rows
+    dealt anew, by playlist.
     Each asset is overwritten at a fixed relative path, so a rerun replaces
     the outputs with identical contents. Any failure raises. Registers of all
     ids given are stored beside the assets, for :func:`mixtape.plans.update.update_run`.
@@ -34,8 +36,7 @@ def run_etl(
     ids.write.mode("overwrite").parquet(register_uri(output, "playlists"))
     spark.createDataFrame([], "slice_id string, landed_at timestamp").write.mode("overwrite").parquet(register_uri(output, "deliveries"))
     tracks = ingest.flatten_tracks(kept, ids=spark.read.parquet(register_uri(output, "playlists")))
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    catalog.write_asset(tracks, output, "tracks", partitions=n_parts, block_size=block_size)
+    catalog.write_asset(tracks, output, "tracks", partitions=partitions, block_size=block_size)
 
     a = PlaylistAssets(tracks=catalog.read_asset(spark, output, "tracks"))
     catalog.write_asset(a.track_dictionary, output, "id_mappings")

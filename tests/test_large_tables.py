@@ -64,6 +64,14 @@ def test_merge_never_shuffles_track_lists(spark):
     assert sorted(tuple(row)[:5] for row in etl.merge_new_slices(entries, headers, documents).collect()) == [("s.json", 1, 0, 0, "a"), ("s.json", 2, 1, 0, "a"), ("t.json", 5, 2, 0, "z")]
 
 
+def test_batch_run_never_shuffles_whole_tracks_rows(spark, tmp_path, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(etl.catalog, "write_asset", lambda df, root, asset, _write=etl.catalog.write_asset, **options: (dealt.append(options.get("partitions")), _write(df, root, asset, **options))[1])
+    rows = {row.asset: row.rows for row in etl.run_etl(spark, _entries(spark), str(tmp_path / "run")).collect()}
+    assert (rows["tracks"], rows["interactions"], rows["id_mappings"]) == (2, 2, 1)
+    assert not any(dealt)
+
+
 def test_fanout_of_a_seed_that_very_many_requests_and_playlists_hold(spark):
     # Listed one by one, the playlists of all requests would be 900 million rows.
     n = 30_000
