@@ -1,8 +1,11 @@
 """Work that must not grow out of proportion: what is shuffled and sorted, and how popular seeds are counted."""
 
+import itertools
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
-from mixtape.operators import ingest, quality, recommend
+from mixtape.operators import cooccurrence, graph, ingest, quality, recommend
 from mixtape.plans import etl
 from mixtape.schemas import PLAYLIST_STRUCT
 
@@ -72,6 +75,23 @@ def test_batch_run_never_shuffles_whole_tracks_rows(spark, tmp_path, monkeypatch
     assert not any(dealt)
 
 
+def test_neighbours_are_counted_without_shuffling_pairs_of_tracks(spark, monkeypatch):
+    playlists = {p: {t for t in range(9) if (p * 7 + t * t) % 5 < 2} | {t for t in (p % 9,)} for p in range(40)}
+    edges = spark.createDataFrame([(p, t) for p, tracks in playlists.items() for t in tracks], "playlist_id long, track_id long")
+    names = spark.range(9).selectExpr("id AS track_id", "concat('t', id) AS track_uri")
+    shared = Counter(pair for tracks in playlists.values() for pair in itertools.permutations(tracks, 2))
+    others = defaultdict(list)
+    for (t, n), count in sorted(shared.items(), key=lambda item: (-item[1], item[0])):
+        others[t].append((n, count))
+    want = {(f"t{t}", rank, f"t{n}", count) for t, found in others.items() for rank, (n, count) in enumerate(found[:3], 1)}
+    for ids in (1, cooccurrence.IDS_PER_BLOCK):
+        monkeypatch.setattr(cooccurrence, "IDS_PER_BLOCK", ids)
+        found = graph.all_track_neighbors(edges, names, 3)
+        assert {tuple(row) for row in found.collect()} == want
+    counting = _plan(graph.all_track_neighbors(edges, names, 3)).split("FlatMapGroupsInPandas")
+    assert len(counting) == 2 and counting[1].count("Exchange hashpartitioning") == 1
+
+
 def test_fanout_of_a_seed_that_very_many_requests_and_playlists_hold(spark):
     # Listed one by one, the playlists of all requests would be 900 million rows.
     n = 30_000
