@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from mixtape.operators import cooccurrence, graph, ingest, quality, recommend
+from mixtape.operators import cooccurrence, graph, ingest, interactions, quality, recommend
 from mixtape.plans import etl
 from mixtape.schemas import PLAYLIST_STRUCT
 
@@ -105,3 +105,28 @@ def test_fanout_of_a_seed_that_very_many_requests_and_playlists_hold(spark):
     got = recommend.seed_fanout(seeds, requests, edges, tracks)
     counts = {tuple(row)[:4]: row.requests for row in got.groupBy(*got.columns[1:]).agg(F.count("*").alias("requests")).collect()}
     assert counts == {(2, n + 1, n + 2, n + 3): 1, (1, n, n, n + 1): n - 1, (0, 0, 0, 0): 2}
+
+
+def test_edges_never_shuffle_uris(spark):
+    names = spark.createDataFrame([("a", 0), ("b", 1)], "track_uri string, track_id long")
+    held = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "b"), (2, None)], "playlist_id long, track_uri string")
+    edges = interactions.interaction_edges(held, names)
+    assert sorted(tuple(row) for row in edges.collect()) == [(1, 0, 1.0), (1, 1, 1.0), (2, 1, 1.0)]
+    assert not [line for line in _plan(edges).splitlines() if "Exchange hashpartitioning" in line and "track_uri#" in line]
+    entries = ingest.playlist_tracks(_entries(spark), ingest.assign_playlist_ids(_entries(spark)))
+    assert sorted(tuple(row) for row in entries.collect()) == [(0, "a"), (1, "a")]
+
+
+def test_full_and_listed_counts_give_the_same_scores(spark, monkeypatch):
+    playlists = {p: {(p * k + k * k) % 23 for k in range(1, 2 + p % 6)} for p in range(60)}
+    edges = spark.createDataFrame([(p, t) for p, tracks in playlists.items() for t in tracks], "playlist_id long, track_id long")
+    known = edges.selectExpr("playlist_id AS request_id", "track_id AS seed_id")
+    limits = spark.range(60).selectExpr("id AS request_id", "50 AS `limit`")
+    want = Counter()
+    for p, own in playlists.items():
+        for tracks in playlists.values():
+            want.update({(p, t): len(own & tracks) for t in tracks - own if own & tracks})
+    for share in (0, 1):
+        monkeypatch.setattr(cooccurrence, "FULL_SHARE", share)
+        found = cooccurrence.best_cooccurring(known, limits, edges)
+        assert {(row.request_id, row.track_id): row.score for row in found.collect()} == want
