@@ -130,3 +130,11 @@ def test_full_and_listed_counts_give_the_same_scores(spark, monkeypatch):
         monkeypatch.setattr(cooccurrence, "FULL_SHARE", share)
         found = cooccurrence.best_cooccurring(known, limits, edges)
         assert {(row.request_id, row.track_id): row.score for row in found.collect()} == want
+
+
+def test_pairs_of_seed_and_track_are_counted_without_a_shuffle_of_their_own(spark):
+    edges = spark.createDataFrame([(1, 5), (1, 9000), (2, 5), (2, 9000), (3, 5), (3, 7)], "playlist_id long, track_id long")
+    seeds = spark.createDataFrame([(5,), (5,), (9000,)], "seed_id long")
+    found = cooccurrence.seed_cooccurrence(seeds, edges)
+    assert sorted(tuple(row) for row in found.collect()) == [(5, 5, 3), (5, 7, 1), (5, 9000, 2), (9000, 5, 2), (9000, 9000, 2)]
+    assert "Exchange" not in _plan(found).split("FlatMapGroupsInPandas")[0]
