@@ -102,6 +102,16 @@ def test_pagerank_needs_few_steps(spark):
     _assert_scores(graph.track_pagerank(edges, max_iter=25).collect(), exact)
 
 
+def test_walk_steps_send_one_value_for_each_track_of_a_block(spark, monkeypatch):
+    edges = _made_up_edges(spark)
+    exact = _walk_exact(edges.toPandas(), lambda pu, tu, n: np.full(n, 1.0 / n))
+    sent = []
+    monkeypatch.setattr(graph, "EDGES_PER_BLOCK", 16)
+    monkeypatch.setattr(graph, "_spread", lambda values, blocks, holders, _spread=graph._spread: (sent.append(holders), _spread(values, blocks, holders))[1])
+    _assert_scores(graph.track_pagerank(edges, max_iter=25).collect(), exact)
+    assert 90 < sent[0].distinct().count() == sent[0].count() < edges.count()
+
+
 def test_components_match_union_find(spark):
     e, d = _edges("sf0.01")
     parent = {t: t for t in d.track_id}
